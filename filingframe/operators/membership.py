@@ -21,7 +21,8 @@ from filingframe.functions.dates import (
     quarter_from_index,
     quarter_index,
 )
-from filingframe.operators.revenue import AMOUNT
+from filingframe.operators.facts import FACT_COLUMNS
+from filingframe.operators.revenue import AMOUNT, revenue_series
 
 # The analysis range of the index revenue study.
 ANALYSIS_START = dt.date(2011, 9, 30)
@@ -131,3 +132,16 @@ def index_total(series: DataFrame, roster: DataFrame, spark: SparkSession,
                     F.coalesce("total_known", zero).alias("total_known"),
                     F.coalesce("n_facts", F.lit(0)).cast("bigint").alias("n_facts"),
                     F.coalesce("n_null", F.lit(0)).cast("bigint").alias("n_null")))
+
+
+def member_revenue_series(quarterly: DataFrame, annual: DataFrame,
+                          roster: DataFrame) -> DataFrame:
+    """Revenue series of roster companies built from roster-joined facts.
+
+    Each fact repeats once per roster row of its company before the series is
+    built, which is how the index study counts: a company with two roster
+    rows has its rows doubled, which also changes its three-row gap test.
+    """
+    q = join_roster(quarterly, roster, "reference").select(*FACT_COLUMNS)
+    a = join_roster(annual, roster, "reference").select(*FACT_COLUMNS)
+    return revenue_series(q, a, "reference")

@@ -28,6 +28,7 @@ from filingframe.operators import (
     statements,
     trends,
 )
+from filingframe.plans import report
 from filingframe.session import work_dir
 from filingframe.sources.tables import Tables, save_and_reload
 
@@ -324,23 +325,10 @@ def point_in_time_member_facts(spark: SparkSession, tables_dir: str) -> DataFram
             .select("cik", "quarter_end", "tag", "value", "is_derived"))
 
 
-def member_revenue_series(quarterly: DataFrame, annual: DataFrame,
-                          roster: DataFrame) -> DataFrame:
-    """Revenue series of roster companies built from roster-joined facts.
-
-    Each fact repeats once per roster row of its company before the series is
-    built, which is how the index study counts.
-    """
-    cols = facts.FACT_COLUMNS
-    q = membership.join_roster(quarterly, roster, "reference").select(*cols)
-    a = membership.join_roster(annual, roster, "reference").select(*cols)
-    return revenue.revenue_series(q, a, "reference")
-
-
 def index_revenue_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per quarter end, revenue over index members in the study's counting."""
     t = _t(spark, tables_dir)
-    series = member_revenue_series(_current_quarterly(t), _current_annual(t), t.roster)
+    series = membership.member_revenue_series(_current_quarterly(t), _current_annual(t), t.roster)
     return membership.index_total(series, t.roster, spark, "reference")
 
 
@@ -497,3 +485,12 @@ def approx_filing_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_top_tags(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most reported concepts."""
     return approx.top_tags(_t(spark, tables_dir).num, k)
+
+
+# ---- end to end -----------------------------------------------------------------
+
+def index_revenue_report(spark: SparkSession, tables_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """The whole index study: saved current facts, member series and quarterly totals."""
+    t = _t(spark, tables_dir)
+    return report.index_revenue_report(spark, t.num, t.sub, t.roster, out_dir or work_dir(spark, "index_revenue_report"))
