@@ -136,24 +136,31 @@ def quarter_cells(reported: DataFrame) -> DataFrame:
 
     One row per company and every calendar quarter from its first to its last
     reported quarter: ``n`` rows, ``n_null`` of them NULL, ``s`` their strict
-    sum (0 for an empty quarter) and ``s_known`` the NULL-skipping sum.
+    sum (0 for an empty quarter) and ``s_known`` the NULL-skipping sum. The
+    quarter cells of a company are gathered once, bounded by its span, and
+    laid out densely with a map lookup, so no join is needed.
     """
-    rep = (reported.withColumn("qi", quarter_index("quarter_end"))
-           .groupBy("cik", "qi")
-           .agg(F.count(F.lit(1)).alias("n"),
-                null_count("value").alias("n_null"),
-                strict_sum("value").cast(AMOUNT).alias("s"),
-                known_sum("value").cast(AMOUNT).alias("s_known")))
-    dense = (rep.groupBy("cik").agg(F.min("qi").alias("lo"), F.max("qi").alias("hi"))
-             .select("cik", F.explode(F.sequence("lo", "hi")).alias("qi")))
     zero = F.lit(0).cast(AMOUNT)
-    return (dense.join(rep, ["cik", "qi"], "left")
-            .select("cik", "qi",
-                    quarter_from_index("qi").alias("quarter_end"),
-                    F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-                    F.coalesce("n_null", F.lit(0)).cast("bigint").alias("n_null"),
-                    F.when(F.col("n").isNull(), zero).otherwise(F.col("s")).alias("s"),
-                    F.coalesce("s_known", zero).alias("s_known")))
+    cells = (reported.withColumn("qi", quarter_index("quarter_end"))
+             .groupBy("cik", "qi")
+             .agg(F.count(F.lit(1)).alias("n"),
+                  null_count("value").alias("n_null"),
+                  strict_sum("value").cast(AMOUNT).alias("s"),
+                  known_sum("value").cast(AMOUNT).alias("s_known")))
+    empty = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("n_null"),
+                     zero.alias("s"), zero.alias("s_known"))
+    per_company = cells.groupBy("cik").agg(
+        F.min("qi").alias("lo"), F.max("qi").alias("hi"),
+        F.map_from_entries(F.collect_list(F.struct(
+            "qi", F.struct("n", "n_null", "s", "s_known")))).alias("cells"))
+    dense = per_company.select("cik", F.explode(F.transform(
+        F.sequence("lo", "hi"),
+        lambda q: F.struct(q.alias("qi"),
+                           F.coalesce(F.try_element_at("cells", q), empty).alias("c")))).alias("d"))
+    return dense.select("cik", F.col("d.qi").alias("qi"),
+                        quarter_from_index("d.qi").alias("quarter_end"),
+                        F.col("d.c.n").alias("n"), F.col("d.c.n_null").alias("n_null"),
+                        F.col("d.c.s").alias("s"), F.col("d.c.s_known").alias("s_known"))
 
 
 def missing_quarters(reported: DataFrame) -> DataFrame:
@@ -226,6 +233,50 @@ def _fold_company(cells: Column, mode: str) -> Column:
     return F.aggregate(cells, start, step, lambda acc: acc["out"])
 
 
+def company_revenue(reported: DataFrame, annual_rows: DataFrame) -> DataFrame:
+    """One row per company with reported revenue: its reported rows, annual rows and span.
+
+    Reported and annual rows meet in a single grouping by company, bounded by
+    the quarters the company reports in, so the series is built without joins
+    and the reported rows are computed once.
+    """
+    rep = reported.select("cik", quarter_index("quarter_end").alias("qi"),
+                          F.struct("tag", "period", F.col("value").cast(AMOUNT).alias("value"))
+                          .alias("row"),
+                          F.lit(None).cast(ANNUAL_TYPE.elementType).alias("ann"))
+    ann = annual_rows.select("cik", quarter_index("quarter_end").alias("qi"),
+                             F.lit(None).cast("struct<tag:string,period:int,value:decimal(38,4)>")
+                             .alias("row"),
+                             F.struct("priority", "tag", "period", "value").alias("ann"))
+    is_rep = F.col("row").isNotNull()
+    return (rep.unionByName(ann).groupBy("cik")
+            .agg(F.min(F.when(is_rep, F.col("qi"))).alias("lo"),
+                 F.max(F.when(is_rep, F.col("qi"))).alias("hi"),
+                 F.collect_list(F.when(is_rep, F.struct("qi", "row"))).alias("rows"),
+                 F.collect_list(F.when(~is_rep, F.struct("qi", "ann"))).alias("anns"))
+            .filter(F.col("lo").isNotNull()))
+
+
+def _dense_cells(company: DataFrame) -> Column:
+    """The company's quarters from first to last reported, each with its row count,
+    strict sum of values and annual candidates in priority order."""
+    zero = F.lit(0).cast(AMOUNT)
+
+    def cell(q: Column) -> Column:
+        here = F.filter("rows", lambda r: r["qi"] == q)
+        strict = F.aggregate(here, zero, lambda acc, r: (acc + r["row"]["value"]).cast(AMOUNT))
+        annual = F.array_sort(F.transform(F.filter("anns", lambda a: a["qi"] == q),
+                                          lambda a: a["ann"]))
+        return F.struct(q.alias("qi"), F.size(here).cast("bigint").alias("n"),
+                        strict.alias("s"), annual.alias("annual"))
+
+    return F.transform(F.sequence("lo", "hi"), cell)
+
+
+def _derived_rows(company: DataFrame, mode: str) -> Column:
+    return _fold_company(_dense_cells(company), mode)
+
+
 def derive_quarters(reported: DataFrame, annual_rows: DataFrame,
                     mode: str = "reference") -> DataFrame:
     """Derived rows for the gaps between a company's reported quarters.
@@ -236,18 +287,8 @@ def derive_quarters(reported: DataFrame, annual_rows: DataFrame,
     the strict sum of those rows, NULL if any is NULL, negatives kept.
     """
     _check_mode(mode)
-    annual_cells = (annual_rows.withColumn("qi", quarter_index("quarter_end"))
-                    .groupBy("cik", "qi")
-                    .agg(F.array_sort(F.collect_list(F.struct(
-                        "priority", "tag", "period", "value"))).alias("annual")))
-    cells = (quarter_cells(reported)
-             .join(annual_cells, ["cik", "qi"], "left")
-             .select("cik", F.struct(
-                 "qi", "n", "s",
-                 F.coalesce("annual", F.array().cast(ANNUAL_TYPE)).alias("annual")).alias("cell")))
-    per_company = cells.groupBy("cik").agg(F.array_sort(F.collect_list("cell")).alias("cells"))
-    return (per_company
-            .select("cik", F.explode(_fold_company(F.col("cells"), mode)).alias("d"))
+    company = company_revenue(reported, annual_rows)
+    return (company.select("cik", F.explode(_derived_rows(company, mode)).alias("d"))
             .select("cik", quarter_from_index("d.qi").alias("quarter_end"),
                     F.col("d.tag").alias("tag"), F.col("d.period").alias("period"),
                     F.col("d.value").alias("value")))
@@ -256,17 +297,16 @@ def derive_quarters(reported: DataFrame, annual_rows: DataFrame,
 def revenue_series(quarterly: DataFrame, annual: DataFrame, mode: str = "reference",
                    tags: Sequence[str] = REVENUE_TAGS) -> DataFrame:
     """Reported and derived quarterly revenue of every company in the facts."""
+    _check_mode(mode)
     reported = preferred_revenue_rows(quarterly, mode, tags)
-    derived = derive_quarters(reported, annual_revenue_rows(annual, mode, tags), mode)
-    return series_union(reported, derived)
-
-
-def series_union(reported: DataFrame, derived: DataFrame) -> DataFrame:
-    """Reported rows and derived rows in one series, flagged by ``is_derived``."""
-    rep = reported.select("cik", "quarter_end", "tag", "period",
-                          F.col("value").cast(AMOUNT).alias("value"),
-                          F.lit(False).alias("is_derived"))
-    der = derived.select("cik", "quarter_end", "tag", "period",
-                         F.col("value").cast(AMOUNT).alias("value"),
-                         F.lit(True).alias("is_derived"))
-    return rep.unionByName(der)
+    company = company_revenue(reported, annual_revenue_rows(annual, mode, tags))
+    rows = F.transform("rows", lambda r: F.struct(
+        r["qi"].alias("qi"), r["row"]["tag"].alias("tag"), r["row"]["period"].alias("period"),
+        r["row"]["value"].alias("value"), F.lit(False).alias("is_derived")))
+    derived = F.transform(_derived_rows(company, mode), lambda d: F.struct(
+        d["qi"].alias("qi"), d["tag"].alias("tag"), d["period"].alias("period"),
+        d["value"].alias("value"), F.lit(True).alias("is_derived")))
+    return (company.select("cik", F.explode(F.concat(rows, derived)).alias("r"))
+            .select("cik", quarter_from_index("r.qi").alias("quarter_end"),
+                    F.col("r.tag").alias("tag"), F.col("r.period").alias("period"),
+                    F.col("r.value").alias("value"), F.col("r.is_derived").alias("is_derived")))
