@@ -117,8 +117,11 @@ def ingest_archives(spark: SparkSession, archive_dir: str, out_root: str, first:
         if taken:
             raise FileExistsError(f"raw tables already exist: {taken}; pass overwrite=True")
     staged = stage_archives(spark, archive_dir, first, last, f"{out}/_staging/{uuid.uuid4().hex}")
+    staged = staged.filter(F.col("member").isin([m for m, n in MEMBERS.items() if n in schemas]))
     mode = "overwrite" if overwrite else "errorifexists"
     for member, name in MEMBERS.items():
+        if name not in schemas:
+            continue
         schema = schemas[name]
         own_batch = "batch" in schema.fieldNames()
         base = schema if own_batch else without(schema, "batch")
