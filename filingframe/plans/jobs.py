@@ -26,6 +26,7 @@ from filingframe.operators import (
     quality,
     revenue,
     statements,
+    synonyms,
     trends,
 )
 from filingframe.plans import report
@@ -494,3 +495,9 @@ def index_revenue_report(spark: SparkSession, tables_dir: str,
     """The whole index study: saved current facts, member series and quarterly totals."""
     t = _t(spark, tables_dir)
     return report.index_revenue_report(spark, t.num, t.sub, t.roster, out_dir or work_dir(spark, "index_revenue_report"))
+
+
+def revenue_tag_synonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Concepts that carry revenue for companies reporting no listed revenue concept."""
+    t = _t(spark, tables_dir)
+    return synonyms.revenue_synonyms(_current_quarterly(t), t.num)
