@@ -39,6 +39,11 @@ def table_counts(name: str, df: DataFrame, ignore: Sequence[str] = ()) -> DataFr
         (distinct_rows(rest) if ignore else every).alias("distinct_rows_no_batch"))
 
 
+def filter_contains(df: DataFrame, column: str, text: str) -> DataFrame:
+    """Rows whose column contains ``text`` as a literal, case-sensitive substring."""
+    return df.filter(F.col(column).contains(text))
+
+
 def filings_per_period(sub: DataFrame) -> DataFrame:
     """Filings by reported period over all forms; a NULL period is its own group."""
     return sub.groupBy("period").agg(F.count(F.lit(1)).alias("filings"))

@@ -62,6 +62,26 @@ def latest_version(df: DataFrame, keys: Sequence[str] = FACT_KEY,
             .drop("_rank"))
 
 
+def join_latest(df: DataFrame, keys: Sequence[str] = FACT_KEY,
+                version: str = "period") -> DataFrame:
+    """The latest rule written as a grouped maximum joined back to its rows.
+
+    Equal to :func:`latest_version`; kept as the plain formulation to check it
+    against, since it costs a second pass over the rows.
+    """
+    latest = df.groupBy(*keys).agg(F.max(version).alias(version))
+    return df.join(latest, [*keys, version]).select(*df.columns)
+
+
+def filter_periods(facts: DataFrame, dates: Sequence[int], qtrs: int | None = None,
+                   column: str = "ddate") -> DataFrame:
+    """Facts at the given ``yyyyMMdd`` dates, optionally of one duration."""
+    cond = F.col(column).isin([int(d) for d in dates])
+    if qtrs is not None:
+        cond = cond & (F.col("qtrs") == qtrs)
+    return facts.filter(cond)
+
+
 def latest_period(facts: DataFrame, keys: Sequence[str] = FACT_KEY,
                   version: str = "period") -> DataFrame:
     """The greatest non-NULL ``version`` of each key, with the key's row count."""

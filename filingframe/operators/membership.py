@@ -80,6 +80,12 @@ def spell_quarters(roster: DataFrame, start: dt.date = ANALYSIS_START,
             .select("cik", quarter_from_index("qi").alias("quarter_end")))
 
 
+def members_on(roster: DataFrame, date: dt.date) -> DataFrame:
+    """Roster rows whose spell covers ``date``, both ends inclusive."""
+    parsed = parse_roster(roster) if "start_date" not in roster.columns else roster
+    return parsed.filter(F.lit(date).between(F.col("start_date"), F.col("end_date")))
+
+
 def members_at(roster: DataFrame, start: dt.date = ANALYSIS_START,
                end: dt.date = ANALYSIS_END) -> DataFrame:
     """Members at each quarter end of the range, with the number of covering spells."""

@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 from filingframe.functions.dates import quarter_end, quarter_index
 
 
-def close_series(prices: DataFrame, symbols: Sequence[str] | None = None,
-                 start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """Daily closes of the symbols in an inclusive date range; either end may be open."""
+def slice_dates(df: DataFrame, column: str, start: dt.date | None = None,
+                end: dt.date | None = None) -> DataFrame:
+    """Rows with the date column in an inclusive range; either end may be open."""
     cond = F.lit(True)
-    if symbols is not None:
-        cond = cond & F.col("symbol").isin(list(symbols))
     if start is not None:
-        cond = cond & (F.col("trade_date") >= F.lit(start))
+        cond = cond & (F.col(column) >= F.lit(start))
     if end is not None:
-        cond = cond & (F.col("trade_date") <= F.lit(end))
-    return prices.filter(cond).select("symbol", "trade_date", "close")
+        cond = cond & (F.col(column) <= F.lit(end))
+    return df.filter(cond)
+
+
+def close_series(prices: DataFrame, symbols: Sequence[str] | None = None,
+                 start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Daily closes of the symbols in an inclusive date range; either end may be open."""
+    rows = prices if symbols is None else prices.filter(F.col("symbol").isin(list(symbols)))
+    return slice_dates(rows, "trade_date", start, end).select("symbol", "trade_date", "close")
 
 
 def quarter_end_closes(prices: DataFrame) -> DataFrame:
@@ -47,3 +52,23 @@ def quarterly_price_returns(prices: DataFrame) -> DataFrame:
     return (prev.filter(F.col("_has_prev") > 0)
             .select("symbol", "quarter_end", "prev_close", "close",
                     (F.col("close") / F.col("prev_close") - 1).cast("double").alias("ret")))
+
+
+def revenue_beside_level(totals: DataFrame, prices: DataFrame, symbol: str) -> DataFrame:
+    """Index revenue totals per quarter end beside an index level's quarter-end close.
+
+    Quarter-over-quarter changes of the known revenue total and of the level
+    come from joining each quarter to the one before it by quarter index.
+    """
+    closes = (quarter_end_closes(prices.filter(F.col("symbol") == symbol))
+              .select("quarter_end", F.col("close").alias("level_close")))
+    cur = (totals.join(closes, "quarter_end", "left")
+           .withColumn("qi", quarter_index("quarter_end")))
+    prev = cur.select((F.col("qi") + 1).alias("qi"), F.col("total_known").alias("_prev_known"),
+                      F.col("level_close").alias("_prev_close"))
+    known = F.col("total_known").cast("double")
+    prev_known = F.col("_prev_known").cast("double")
+    return (cur.join(prev, "qi", "left")
+            .select("quarter_end", "total", "total_known", "level_close",
+                    F.when(prev_known != 0, known / prev_known - 1).alias("revenue_change"),
+                    (F.col("level_close") / F.col("_prev_close") - 1).alias("level_return")))

@@ -105,8 +105,8 @@ def prefer_tags(rows: DataFrame, mode: str = "reference") -> DataFrame:
     _check_mode(mode)
     if mode == "clean":
         return first_per_key(rows, QUARTER_KEY, _clean_order())
-    best = F.min("priority").over(Window.partitionBy(*QUARTER_KEY))
-    return rows.withColumn("_best", best).filter(F.col("priority") == F.col("_best")).drop("_best")
+    best = F.rank().over(Window.partitionBy(*QUARTER_KEY).orderBy(F.col("priority").asc()))
+    return rows.withColumn("_rank", best).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def preferred_revenue_rows(quarterly: DataFrame, mode: str = "reference",

@@ -66,11 +66,17 @@ def first_filing(sub: DataFrame, cik: int, period: int | None = None) -> DataFra
 
 
 def statement_for(sub: DataFrame, pre: DataFrame, num: DataFrame, cik: int,
-                  period: int | None = None, stmt: str = "IS") -> DataFrame:
-    """The statement lines of a company's first filing for a period, with all numbers."""
+                  period: int | None = None, stmt: str = "IS",
+                  qtrs: int | None = None) -> DataFrame:
+    """The statement lines of a company's first filing for a period, with its numbers.
+
+    All numbers are kept unless ``qtrs`` names one duration.
+    """
     filing = first_filing(sub, cik, period)
     lines = filter_statement(pre, stmt).join(filing, "adsh", "left_semi")
     nums = num.join(filing, "adsh", "left_semi")
+    if qtrs is not None:
+        nums = nums.filter(F.col("qtrs") == qtrs)
     return join_presentation(lines, nums).select(
         "adsh", "line", "plabel", "tag", "ddate", "qtrs", "value")
 

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingframe.functions.aggregates import known_sum, strict_sum
-from filingframe.functions.dates import quarter_from_index, quarter_index
+from filingframe.functions.dates import (
+    parse_compact_date,
+    quarter_end,
+    quarter_from_index,
+    quarter_index,
+)
 from filingframe.operators.facts import first_per_key, latest_version
 from filingframe.operators.revenue import AMOUNT, REVENUE_TAGS, tag_priority
 
@@ -156,3 +161,25 @@ def balance_sheet_snapshot(num: DataFrame, sub: DataFrame,
     return (best.groupBy("cik", "ddate")
             .agg(*[F.max(F.when(F.col("tag") == t, F.col("value"))).alias(c)
                    for t, c in BALANCE_TAGS.items()]))
+
+
+def order_series(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
+    """Number each key's rows 1, 2, ... in the given order as ``position``."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("position", F.row_number().over(w).cast("int"))
+
+
+def metric_series(quarterly: DataFrame, roster: DataFrame, tag: str, start) -> DataFrame:
+    """One concept by quarter end for roster companies from ``start``, numbered per company.
+
+    No tag fallback and no gap filling. Rows are joined to the roster on
+    company id, ignoring dates, so each repeats once per roster row.
+    """
+    day = parse_compact_date("ddate")
+    rows = (quarterly.filter((F.col("tag") == tag) & day.isNotNull())
+            .withColumn("quarter_end", quarter_end(day))
+            .filter(F.col("quarter_end") >= F.lit(start))
+            .join(roster.select("cik"), "cik")
+            .select("cik", "quarter_end", "ddate", "period", "value"))
+    return order_series(rows, ["cik"], [F.col("quarter_end").asc(), F.col("ddate").asc(),
+                                        F.col("period").asc(), F.col("value").asc_nulls_last()])

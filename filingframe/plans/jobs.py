@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingframe.functions.dates import parse_compact_date, quarter_end
@@ -355,17 +355,17 @@ def index_net_income_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_member_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each member's share of the index's known revenue per quarter end."""
+    """Each member's share of the index's known revenue per quarter end.
+
+    The known total is a window sum over the quarter's member rows, so the
+    series is computed once; a quarter holds one row per member.
+    """
     t = _t(spark, tables_dir)
-    start, end = membership.ANALYSIS_START, membership.ANALYSIS_END
-    rows = (membership.join_members_at(_clean_series(t), t.roster, "clean", start, end)
-            .filter(F.col("quarter_end").between(F.lit(start), F.lit(end))))
-    known = rows.groupBy("quarter_end").agg(F.sum("value").alias("_known"))
-    share = F.when(F.col("_known") != 0,
-                   F.col("value").cast("double") / F.col("_known").cast("double"))
-    return rows.join(known, "quarter_end").select(
-        "quarter_end", "cik", F.col("value").cast(revenue.AMOUNT).alias("value"),
-        share.alias("share"))
+    rows = membership.join_members_at(_clean_series(t), t.roster, "clean")
+    known = F.sum("value").over(Window.partitionBy("quarter_end"))
+    share = F.when(known != 0, F.col("value").cast("double") / known.cast("double"))
+    return rows.select("quarter_end", "cik", F.col("value").cast(revenue.AMOUNT).alias("value"),
+                       share.alias("share"))
 
 
 # ---- statements ---------------------------------------------------------------------
@@ -453,6 +453,13 @@ def validate_facts(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 # ---- prices ------------------------------------------------------------------------
 
+def net_income_series(spark: SparkSession, tables_dir: str,
+                      start: dt.date = membership.ANALYSIS_START) -> DataFrame:
+    """Quarterly net income of roster companies from ``start``, numbered per company."""
+    t = _t(spark, tables_dir)
+    return trends.metric_series(_current_quarterly(t), t.roster, "NetIncomeLoss", start)
+
+
 def close_series(spark: SparkSession, tables_dir: str,
                  start: dt.date = membership.ANALYSIS_START,
                  end: dt.date = membership.ANALYSIS_END) -> DataFrame:
@@ -470,6 +477,14 @@ def quarterly_price_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.quarterly_price_returns(_t(spark, tables_dir).prices)
 
 
+def index_revenue_vs_level(spark: SparkSession, tables_dir: str,
+                           symbol: str = "^ZCOMP") -> DataFrame:
+    """Clean index revenue totals per quarter end beside the index level's close."""
+    t = _t(spark, tables_dir)
+    totals = membership.index_total(_clean_series(t), t.roster, spark, "clean")
+    return prices.revenue_beside_level(totals, t.prices, symbol)
+
+
 # ---- approximate summaries ------------------------------------------------------------
 
 def approx_distinct_tags_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Quarterly archives: one zip per delivery batch holding four tab-separated members.
 
 Archives are read with the ``binaryFile`` source, filtered by the batch in
-their file name before any content is read, and unpacked in parallel, one
-archive per task. Python only unzips and splits lines; the fields are matched
+their file name before any content is read, and unpacked in parallel where
+they are read: a zip cannot be split, so each file is one input split, and
+nothing moves archive bytes through a shuffle. Python only unzips and splits lines; the fields are matched
 to columns by header name and typed on the JVM side, so archives whose
 columns come in different orders load alike. The unpacked lines are staged
 once as Parquet, which cuts the lineage before the four tables are written.
@@ -74,7 +75,7 @@ def stage_archives(spark: SparkSession, archive_dir: str, first: str, last: str,
              .load(archive_dir)
              .withColumn("batch", F.regexp_extract("path", BATCH_IN_NAME, 1))
              .filter((F.col("batch") >= first) & (F.col("batch") <= last)))
-    staged = files.select("content", "batch").repartition(F.col("batch")).mapInArrow(_unpack, STAGED)
+    staged = files.select("content", "batch").mapInArrow(_unpack, STAGED)
     # One archive per Arrow batch, so a task holds a single archive in memory.
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(key, None)
@@ -108,7 +109,8 @@ def ingest_archives(spark: SparkSession, archive_dir: str, out_root: str, first:
     """Load the archives of a batch range into four raw tables; count rows per member and batch.
 
     ``num`` and ``pre`` get the archive's batch as a column; ``sub`` and
-    ``tag`` carry their own. Existing tables are only replaced when
+    ``tag`` carry their own. Tables are partitioned by batch, so reads of
+    some batches prune the rest. Existing tables are only replaced when
     ``overwrite`` is set.
     """
     out = out_root.rstrip("/")
@@ -125,8 +127,11 @@ def ingest_archives(spark: SparkSession, archive_dir: str, out_root: str, first:
         schema = schemas[name]
         own_batch = "batch" in schema.fieldNames()
         base = schema if own_batch else without(schema, "batch")
-        typed_table(staged, member, base, add_batch=not own_batch).write.mode(mode).parquet(
-            f"{out}/{name}")
+        table = typed_table(staged, member, base, add_batch=not own_batch)
+        if "tag" in table.columns:
+            # Row groups ordered by concept let concept filters skip most of them.
+            table = table.sortWithinPartitions("tag")
+        table.write.mode(mode).partitionBy("batch").parquet(f"{out}/{name}")
     return staged.groupBy("member", "batch").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -76,6 +76,9 @@ def load_new_batches(spark: SparkSession, landing_root: str, raw_root: str,
         if "batch" not in df.columns:
             df = df.withColumn("batch", F.regexp_extract(
                 F.col("_metadata.file_path"), r"/landing=\d+_(\d{4}q[1-4])/", 1))
+        if "tag" in df.columns:
+            # Row groups ordered by concept let concept filters skip most of them.
+            df = df.sortWithinPartitions("tag")
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(f"{root}/{t}"))
     now = dt.datetime.now()

@@ -21,6 +21,14 @@ ROSTER_FILE_SCHEMA = T.StructType([
 RENAMES = {"CIK": "cik", "Name": "member_name", "Start Date": "start_text", "End Date": "end_text"}
 
 
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Comma-separated text with a header; declared types if given, else inferred."""
+    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
 def scan_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     """The roster as ``cik, member_name, start_text, end_text``.
 

@@ -6,8 +6,6 @@ import random
 from collections import Counter
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from filingframe.operators import facts
 
 NUM = "adsh string, tag string, ddate int, qtrs int, value decimal(28,4), footnote string"
@@ -46,9 +44,7 @@ def test_window_equals_max_and_join_back(spark):
                      None if rng.random() < 0.1 else Decimal(rng.randint(0, 5))))
     df = spark.createDataFrame(rows, "cik bigint, tag string, ddate int, period int, value decimal(28,4)")
     by_window = Counter(tuple(r) for r in facts.latest_version(df).collect())
-    latest = df.groupBy("cik", "tag", "ddate").agg(F.max("period").alias("period"))
-    joined = df.join(latest, ["cik", "tag", "ddate", "period"]).select(*df.columns)
-    by_join = Counter(tuple(r) for r in joined.collect())
+    by_join = Counter(tuple(r) for r in facts.join_latest(df).collect())
     assert by_window == by_join
 
 
