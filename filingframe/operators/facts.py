@@ -46,18 +46,26 @@ def filter_annual(facts: DataFrame, forms: Sequence[str] = ANNUAL_AND_QUARTERLY)
 
 
 def latest_version(df: DataFrame, keys: Sequence[str] = FACT_KEY,
-                   version: str = "period") -> DataFrame:
+                   version: str = "period", method: str = "window") -> DataFrame:
     """Every row at the greatest ``version`` of its key; ties all survive.
 
     Rows with a NULL key or version drop out first, as a max-and-join-back
-    would drop them.
+    would drop them. ``method="window"`` (the default) reads the input once
+    and ranks within one shuffle. ``method="join"`` takes the grouped maximum,
+    pre-aggregated before its shuffle, and joins it back; it reads the input
+    twice but adaptive execution can split a key that holds a large share of
+    all rows across many tasks, which a window cannot.
     """
     present = F.lit(True)
     for c in (*keys, version):
         present = present & F.col(c).isNotNull()
+    rows = df.filter(present)
+    if method == "join":
+        return join_latest(rows, keys, version)
+    if method != "window":
+        raise ValueError(f"method must be 'window' or 'join', not {method!r}")
     w = Window.partitionBy(*keys).orderBy(F.col(version).desc())
-    return (df.filter(present)
-            .withColumn("_rank", F.rank().over(w))
+    return (rows.withColumn("_rank", F.rank().over(w))
             .filter(F.col("_rank") == 1)
             .drop("_rank"))
 
@@ -110,16 +118,16 @@ def annual_candidates(num: DataFrame, sub: DataFrame,
 
 def quarterly_facts(num: DataFrame, sub: DataFrame,
                     forms: Sequence[str] = ANNUAL_AND_QUARTERLY,
-                    columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+                    columns: Sequence[str] = FACT_COLUMNS, method: str = "window") -> DataFrame:
     """The current quarterly facts: latest one-quarter numbers of annual and quarterly reports."""
-    return latest_version(quarterly_candidates(num, sub, forms)).select(*columns)
+    return latest_version(quarterly_candidates(num, sub, forms), method=method).select(*columns)
 
 
 def annual_facts(num: DataFrame, sub: DataFrame,
                  forms: Sequence[str] = ANNUAL_AND_QUARTERLY,
-                 columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+                 columns: Sequence[str] = FACT_COLUMNS, method: str = "window") -> DataFrame:
     """The current annual facts: latest full-year numbers of annual and quarterly reports."""
-    return latest_version(annual_candidates(num, sub, forms)).select(*columns)
+    return latest_version(annual_candidates(num, sub, forms), method=method).select(*columns)
 
 
 def filter_entity_tags(facts: DataFrame, ciks: Sequence[int] | DataFrame | None = None,

@@ -65,21 +65,31 @@ def filings_per_batch_form(sub: DataFrame, num: DataFrame) -> DataFrame:
 def amendment_lag(sub: DataFrame) -> DataFrame:
     """Each amendment with the original it amends and the days between them.
 
-    Amendments and originals are ordered together within (cik, period, base
-    form) by filed date, originals before amendments on the same day, and each
-    amendment takes the last original seen. This is an as-of lookup in one
-    sorted pass: no pairs of filings are formed, however many one company files.
+    Originals are first reduced, per company, period, form and filed date, to
+    the greatest accession number, so a group holds at most one original per
+    calendar day however many reports a filer sends. Amendments and these
+    originals are then ordered together by filed date, originals before
+    amendments on the same day, and each amendment takes the last original
+    seen: an as-of lookup in one sorted pass, with no pairs of filings formed.
     """
     rows = sub.filter(F.col("period").isNotNull())
     is_amend = F.col("form").endswith("/A")
-    base = F.when(is_amend, F.expr("substring(form, 1, length(form) - 2)")).otherwise(F.col("form"))
-    marked = rows.select("adsh", "cik", "form", "period", "filed",
-                         base.alias("base_form"), is_amend.alias("is_amendment"))
-    w = (Window.partitionBy("cik", "period", "base_form")
+    group = ["cik", "period", "base_form"]
+    amendments = (rows.filter(is_amend)
+                  .select("adsh", "cik", "form", "period", "filed",
+                          F.expr("substring(form, 1, length(form) - 2)").alias("base_form"),
+                          F.lit(True).alias("is_amendment")))
+    originals = (rows.filter(~is_amend)
+                 .groupBy("cik", "period", F.col("form").alias("base_form"), "filed")
+                 .agg(F.max("adsh").alias("adsh"))
+                 .select("adsh", "cik", F.col("base_form").alias("form"), "period", "filed",
+                         "base_form", F.lit(False).alias("is_amendment")))
+    w = (Window.partitionBy(*group)
          .orderBy(F.col("filed").asc(), F.col("is_amendment").asc(), F.col("adsh").asc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     original = F.when(~F.col("is_amendment"), F.struct("adsh", "filed"))
-    found = marked.withColumn("orig", F.last(original, ignorenulls=True).over(w))
+    found = (amendments.unionByName(originals)
+             .withColumn("orig", F.last(original, ignorenulls=True).over(w)))
     lag = F.datediff(parse_compact_date("filed"), parse_compact_date(F.col("orig.filed")))
     return (found.filter("is_amendment")
             .select("adsh", "cik", "form", "period",

@@ -55,3 +55,12 @@ def test_results_ignore_partitioning(spark):
     a = Counter(tuple(r) for r in facts.latest_version(df.repartition(1)).collect())
     b = Counter(tuple(r) for r in facts.latest_version(df.repartition(7)).collect())
     assert a == b and sum(a.values()) == 5 * 4 * 2
+
+
+def test_join_method_equals_window(spark):
+    rows = [(c, "T", d, p, Decimal(v)) for c in range(3) for d in range(3)
+            for p, v in [(None, 9), (1, 1), (2, 2), (2, 3), (2, 3)]]
+    df = spark.createDataFrame(rows, "cik bigint, tag string, ddate int, period int, value decimal(28,4)")
+    a = Counter(tuple(r) for r in facts.latest_version(df).collect())
+    b = Counter(tuple(r) for r in facts.latest_version(df, method="join").collect())
+    assert a == b and sum(a.values()) == 3 * 3 * 3
