@@ -39,8 +39,7 @@ def unlabelled_facts(quarterly: DataFrame, tags: Sequence[str] = REVENUE_TAGS) -
     return quarterly.join(listed, "cik", "left_anti")
 
 
-def candidate_concepts(unlabelled: DataFrame, min_coverage: float = 0.5,
-                       max_concepts: int = 12) -> list[str]:
+def candidate_concepts(unlabelled: DataFrame, min_coverage: float = 0.5) -> list[str]:
     """Concepts present on at least ``min_coverage`` of the unlabelled companies' dates."""
     keys = unlabelled.select(*KEY).distinct().count()
     if keys == 0:
@@ -48,7 +47,7 @@ def candidate_concepts(unlabelled: DataFrame, min_coverage: float = 0.5,
     cover = (unlabelled.filter(F.col("value").isNotNull()).select("tag", *KEY).distinct()
              .groupBy("tag").agg((F.count(F.lit(1)) / F.lit(keys)).alias("coverage"))
              .filter(F.col("coverage") >= min_coverage)
-             .orderBy(F.col("coverage").desc(), F.col("tag")).limit(max_concepts))
+             .orderBy(F.col("coverage").desc(), F.col("tag")))
     return [r["tag"] for r in cover.collect()]
 
 
