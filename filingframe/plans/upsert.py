@@ -32,10 +32,21 @@ COLUMNS: Sequence[str] = tuple(f.name for f in CURRENT_SCHEMA.fields)
 
 
 def merge_latest(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
-    """The latest rows of the stored current rows together with new candidate rows."""
+    """The latest rows of the stored current rows together with new candidate rows.
+
+    Only keys the new rows touch are ranked again. Stored rows of other keys
+    pass through an anti-join against the batch's keys, which are few enough
+    for Spark to broadcast, so the stored table is not shuffled.
+    """
     new = candidates.select(*COLUMNS)
-    both = new if current is None else current.select(*COLUMNS).unionByName(new)
-    return facts.latest_version(both).select(*COLUMNS)
+    if current is None:
+        return facts.latest_version(new).select(*COLUMNS)
+    stored = current.select(*COLUMNS)
+    keys = new.select(*facts.FACT_KEY).distinct()
+    untouched = stored.join(keys, list(facts.FACT_KEY), "left_anti").select(*COLUMNS)
+    touched = stored.join(keys, list(facts.FACT_KEY), "left_semi").select(*COLUMNS)
+    return untouched.unionByName(
+        facts.latest_version(touched.unionByName(new)).select(*COLUMNS))
 
 
 class CurrentFactsStore:
