@@ -93,10 +93,10 @@ def members_at(roster: DataFrame, start: dt.date = ANALYSIS_START,
             .agg(F.count(F.lit(1)).alias("n_spells")))
 
 
-def join_roster(facts: DataFrame, roster: DataFrame, mode: str = "reference") -> DataFrame:
+def join_roster(facts: DataFrame, roster: DataFrame, mode: str = "study") -> DataFrame:
     """Facts of roster companies, ignoring membership dates.
 
-    Reference mode is an inner join, so a company with two roster rows has
+    Study mode is an inner join, so a company with two roster rows has
     every fact twice; clean mode is a semi-join.
     """
     if mode == "clean":
@@ -104,11 +104,11 @@ def join_roster(facts: DataFrame, roster: DataFrame, mode: str = "reference") ->
     return facts.join(roster, "cik")
 
 
-def join_members_at(series: DataFrame, roster: DataFrame, mode: str = "reference",
+def join_members_at(series: DataFrame, roster: DataFrame, mode: str = "study",
                     start: dt.date = ANALYSIS_START, end: dt.date = ANALYSIS_END) -> DataFrame:
     """Series rows kept where the company was a member at that quarter end.
 
-    Reference mode pairs each row with every covering spell; clean mode keeps
+    Study mode pairs each row with every covering spell; clean mode keeps
     each row once however many spells cover it.
     """
     covered = spell_quarters(roster, start, end)
@@ -118,7 +118,7 @@ def join_members_at(series: DataFrame, roster: DataFrame, mode: str = "reference
 
 
 def index_total(series: DataFrame, roster: DataFrame, spark: SparkSession,
-                mode: str = "reference", start: dt.date = ANALYSIS_START,
+                mode: str = "study", start: dt.date = ANALYSIS_START,
                 end: dt.date = ANALYSIS_END) -> DataFrame:
     """Per quarter end, the strict sum of member values, with known sum and counts.
 
@@ -148,6 +148,6 @@ def member_revenue_series(quarterly: DataFrame, annual: DataFrame,
     built, which is how the index study counts: a company with two roster
     rows has its rows doubled, which also changes its three-row gap test.
     """
-    q = join_roster(quarterly, roster, "reference").select(*FACT_COLUMNS)
-    a = join_roster(annual, roster, "reference").select(*FACT_COLUMNS)
-    return revenue_series(q, a, "reference")
+    q = join_roster(quarterly, roster, "study").select(*FACT_COLUMNS)
+    a = join_roster(annual, roster, "study").select(*FACT_COLUMNS)
+    return revenue_series(q, a, "study")

@@ -6,8 +6,8 @@ missing between a company's first and last reported quarter are then derived
 from the annual total minus the three preceding quarters, and a derived
 quarter can in turn complete the three quarters before a later gap.
 
-Two counting modes are offered. ``"reference"`` keeps every row of the
-winning concept and tests for exactly three rows in the three preceding
+Two counting modes are offered. ``"study"``, the index study's own counting,
+keeps every row of the winning concept and tests for exactly three rows in the three preceding
 quarters, so repeated rows change the test and every listed annual concept at
 a gap yields its own derived row. ``"clean"`` keeps one value per quarter and
 derives one value per gap from the best annual concept.
@@ -46,7 +46,7 @@ REVENUE_TAGS = (
     "TotalRevenuesAndOtherIncome",
 )
 
-MODES = ("reference", "clean")
+MODES = ("study", "clean")
 AMOUNT = T.DecimalType(38, 4)
 QUARTER_KEY = ("cik", "quarter_end")
 ROW_COLUMNS = ("cik", "quarter_end", "ddate", "tag", "period", "value")
@@ -95,10 +95,10 @@ def _clean_order() -> list[Column]:
             F.col("value").desc_nulls_last()]
 
 
-def prefer_tags(rows: DataFrame, mode: str = "reference") -> DataFrame:
+def prefer_tags(rows: DataFrame, mode: str = "study") -> DataFrame:
     """Per company and quarter, the rows of the earliest listed tag present.
 
-    Presence decides, so a NULL value of a better tag still wins. Reference
+    Presence decides, so a NULL value of a better tag still wins. Study
     mode keeps all rows of that tag; clean mode keeps one, breaking ties by
     the greatest ``ddate``, then ``period``, then value with NULLs last.
     """
@@ -109,17 +109,17 @@ def prefer_tags(rows: DataFrame, mode: str = "reference") -> DataFrame:
     return rows.withColumn("_rank", best).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def preferred_revenue_rows(quarterly: DataFrame, mode: str = "reference",
+def preferred_revenue_rows(quarterly: DataFrame, mode: str = "study",
                            tags: Sequence[str] = REVENUE_TAGS) -> DataFrame:
     """Reported revenue rows per company and quarter, by tag priority."""
     return prefer_tags(revenue_rows(quarterly, tags), mode).select(*ROW_COLUMNS)
 
 
-def annual_revenue_rows(annual: DataFrame, mode: str = "reference",
+def annual_revenue_rows(annual: DataFrame, mode: str = "study",
                         tags: Sequence[str] = REVENUE_TAGS) -> DataFrame:
     """The annual totals a gap may be derived from.
 
-    Reference mode keeps, per company, quarter and listed tag, the first row
+    Study mode keeps, per company, quarter and listed tag, the first row
     by greatest ``ddate``, ``period`` and value; clean mode keeps only the
     best tag's first row.
     """
@@ -212,7 +212,7 @@ def _fold_company(cells: Column, mode: str) -> Column:
         empty.alias("out"))
 
     def step(acc: Column, c: Column) -> Column:
-        if mode == "reference":
+        if mode == "study":
             ready = (acc["n1"] + acc["n2"] + acc["n3"]) == 3
         else:
             ready = (acc["n1"] > 0) & (acc["n2"] > 0) & (acc["n3"] > 0)
@@ -278,11 +278,11 @@ def _derived_rows(company: DataFrame, mode: str) -> Column:
 
 
 def derive_quarters(reported: DataFrame, annual_rows: DataFrame,
-                    mode: str = "reference") -> DataFrame:
+                    mode: str = "study") -> DataFrame:
     """Derived rows for the gaps between a company's reported quarters.
 
     A missing quarter is filled when the three calendar quarters before it
-    hold exactly three rows (reference) or a row each (clean), counting rows
+    hold exactly three rows (study) or a row each (clean), counting rows
     derived earlier, and an annual total exists at it: the annual value minus
     the strict sum of those rows, NULL if any is NULL, negatives kept.
     """
@@ -294,7 +294,7 @@ def derive_quarters(reported: DataFrame, annual_rows: DataFrame,
                     F.col("d.value").alias("value")))
 
 
-def revenue_series(quarterly: DataFrame, annual: DataFrame, mode: str = "reference",
+def revenue_series(quarterly: DataFrame, annual: DataFrame, mode: str = "study",
                    tags: Sequence[str] = REVENUE_TAGS) -> DataFrame:
     """Reported and derived quarterly revenue of every company in the facts."""
     _check_mode(mode)

@@ -91,9 +91,17 @@ def member_lines(roster: DataFrame, sub: DataFrame, pre: DataFrame,
 
 
 def statement_line_counts(pre: DataFrame, sub: DataFrame) -> DataFrame:
-    """Per delivery batch and statement type: lines, filings and parenthetical lines."""
-    return (pre.join(sub.select("adsh", "batch"), "adsh")
+    """Per delivery batch and statement type: lines, filings and parenthetical lines.
+
+    Lines are counted per filing and statement type first, before the join,
+    so only one row per filing and type meets ``sub`` and the distinct filing
+    count becomes a plain count.
+    """
+    per_filing = (pre.groupBy("adsh", "stmt")
+                  .agg(F.count(F.lit(1)).alias("n"),
+                       F.count(F.when(F.col("inpth") == 1, 1)).alias("n_paren")))
+    return (per_filing.join(sub.select("adsh", "batch"), "adsh")
             .groupBy("batch", "stmt")
-            .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.countDistinct("adsh").alias("n_filings"),
-                 F.count(F.when(F.col("inpth") == 1, 1)).alias("n_parenthetical")))
+            .agg(F.sum("n").cast("bigint").alias("n_lines"),
+                 F.count(F.lit(1)).alias("n_filings"),
+                 F.sum("n_paren").cast("bigint").alias("n_parenthetical")))

@@ -198,7 +198,7 @@ def balance_sheet_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preferred_revenue_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue rows of the best listed tag per company and quarter, all rows kept."""
-    return revenue.preferred_revenue_rows(_current_quarterly(_t(spark, tables_dir)), "reference")
+    return revenue.preferred_revenue_rows(_current_quarterly(_t(spark, tables_dir)), "study")
 
 
 def preferred_revenue_rows_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,7 +221,7 @@ def _derived(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
 
 def derived_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap quarters derived from annual totals, counted by rows."""
-    return _derived(spark, tables_dir, "reference")
+    return _derived(spark, tables_dir, "study")
 
 
 def derived_quarters_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,7 +232,7 @@ def derived_quarters_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reported and derived revenue of every company, counted by rows."""
     t = _t(spark, tables_dir)
-    return revenue.revenue_series(_current_quarterly(t), _current_annual(t), "reference")
+    return revenue.revenue_series(_current_quarterly(t), _current_annual(t), "study")
 
 
 def revenue_series_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,7 +308,7 @@ def patch_roster(spark: SparkSession, tables_dir: str, cik: int = 1000730,
 def member_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current quarterly facts of roster companies, once per roster row."""
     t = _t(spark, tables_dir)
-    return (membership.join_roster(_current_quarterly(t), t.roster, "reference")
+    return (membership.join_roster(_current_quarterly(t), t.roster, "study")
             .select("cik", "name", "tag", "ddate", "value", "period", "member_name",
                     "start_text", "end_text"))
 
@@ -330,7 +330,7 @@ def index_revenue_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per quarter end, revenue over index members in the study's counting."""
     t = _t(spark, tables_dir)
     series = membership.member_revenue_series(_current_quarterly(t), _current_annual(t), t.roster)
-    return membership.index_total(series, t.roster, spark, "reference")
+    return membership.index_total(series, t.roster, spark, "study")
 
 
 def index_revenue_totals_clean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,5 +26,5 @@ def index_revenue_report(spark: SparkSession, num: DataFrame, sub: DataFrame,
     parsed = save_and_reload(membership.parse_roster(roster), f"{out}/roster")
     series = save_and_reload(membership.member_revenue_series(quarterly, annual, parsed),
                              f"{out}/member_revenue_series")
-    totals = membership.index_total(series, parsed, spark, "reference", start, end)
+    totals = membership.index_total(series, parsed, spark, "study", start, end)
     return save_and_reload(totals, f"{out}/index_revenue_totals")

@@ -31,7 +31,7 @@ def totals(df):
 
 def test_totals_by_quarter(spark):
     roster = spark.createDataFrame(SPELLS, ROSTER)
-    for mode in ("reference", "clean"):
+    for mode in ("study", "clean"):
         out = membership.index_total(series(spark), roster, spark, mode, START, END)
         assert totals(out) == [10, 30, 20, 0]
         assert [r["n_facts"] for r in out.orderBy("quarter_end").collect()] == [1, 2, 1, 0]
@@ -46,14 +46,14 @@ def test_null_value_makes_total_null(spark):
     assert (row["total_known"], row["n_null"]) == (Decimal(0), 1)
 
 
-def test_second_spell_doubles_in_reference_mode(spark):
+def test_second_spell_doubles_in_study_mode(spark):
     roster = spark.createDataFrame(SPELLS + [(1, "One", "1/1/2000", "12/31/2001")], ROSTER)
     rows = [(c, "CO", "Revenues", int(d.strftime("%Y%m%d")), Decimal(v), 20200101, None)
             for c, v in REVENUE.items() for d in DATES]
     quarterly = spark.createDataFrame(rows, FACTS)
     annual = spark.createDataFrame([], FACTS)
     ref = membership.member_revenue_series(quarterly, annual, roster)
-    assert totals(membership.index_total(ref, roster, spark, "reference", START, END)) == [
+    assert totals(membership.index_total(ref, roster, spark, "study", START, END)) == [
         20, 40, 20, 0]
     clean = revenue.revenue_series(quarterly, annual, "clean")
     assert totals(membership.index_total(clean, roster, spark, "clean", START, END)) == [

@@ -44,10 +44,10 @@ def derived_values(spark, quarterly, annual, mode):
 
 
 @pytest.mark.parametrize("case", sorted(CASES))
-@pytest.mark.parametrize("mode", ["reference", "clean"])
+@pytest.mark.parametrize("mode", ["study", "clean"])
 def test_gap_filling_cases(spark, case, mode):
     quarterly, annual, ref, clean = CASES[case]
-    want = ref if mode == "reference" else clean
+    want = ref if mode == "study" else clean
     want = sorted((dec(v) for v in want), key=lambda v: (v is not None, v))
     assert derived_values(spark, quarterly, annual, mode) == want
 
@@ -59,7 +59,7 @@ def test_tag_priority_cases(spark):
             (1, 4, 10, "Revenues"), (1, 4, 5, "Revenues")]
     df = facts(spark, rows)
     ref = Counter((r["ddate"], r["value"]) for r in
-                  revenue.preferred_revenue_rows(df, "reference").collect())
+                  revenue.preferred_revenue_rows(df, "study").collect())
     assert ref == Counter({(20180331, dec(10)): 1, (20180630, dec(20)): 1,
                            (20180930, None): 1, (20181231, dec(10)): 1, (20181231, dec(5)): 1})
     clean = {r["ddate"]: r["value"] for r in revenue.preferred_revenue_rows(df, "clean").collect()}
@@ -79,7 +79,7 @@ def model(reported, annual, mode):
         if q in present:
             continue
         prev = [cells[q - 3], cells[q - 2], cells[q - 1]]
-        ok = (sum(len(p) for p in prev) == 3) if mode == "reference" else all(prev)
+        ok = (sum(len(p) for p in prev) == 3) if mode == "study" else all(prev)
         if not ok or not annual.get(q):
             continue
         vals = [v for p in prev for v in p]
@@ -94,7 +94,7 @@ def model(reported, annual, mode):
 def test_derivation_matches_model_on_random_series(spark):
     rng = random.Random(11)
     tags = revenue.REVENUE_TAGS
-    rep_rows, ann_rows, expect = [], [], {"reference": Counter(), "clean": Counter()}
+    rep_rows, ann_rows, expect = [], [], {"study": Counter(), "clean": Counter()}
     base = 2015 * 4
     for cik in range(1, 60):
         qs = sorted(rng.sample(range(base, base + 16), rng.randint(1, 12)))
@@ -109,7 +109,7 @@ def test_derivation_matches_model_on_random_series(spark):
                 for p in rng.sample(range(1, 4), rng.randint(1, 2)):
                     v = None if rng.random() < 0.05 else Decimal(rng.randint(50, 200))
                     annual[q].append((p, tags[p - 1], 20200000 + p, v))
-        for mode in ("reference", "clean"):
+        for mode in ("study", "clean"):
             if mode == "clean":
                 seen, rep = set(), []
                 for q, v in reported:
@@ -133,7 +133,7 @@ def test_derivation_matches_model_on_random_series(spark):
     ann_df = (spark.createDataFrame(ann_rows, "cik bigint, qi int, priority int, tag string, "
                                     "period int, value decimal(28,4)")
               .withColumn("quarter_end", quarter_from_index("qi")))
-    for mode in ("reference", "clean"):
+    for mode in ("study", "clean"):
         rep_in, ann_in = rep_df, ann_df
         if mode == "clean":
             # keep the first row per quarter, as the model does

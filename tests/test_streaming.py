@@ -70,9 +70,13 @@ def test_stream_distinct_facts_with_restart(spark, scratch):
     assert max(got.values()) == 1
 
 
-def test_stream_filing_counts(spark, scratch):
+def test_stream_filing_counts_with_restart(spark, scratch):
     t = tables(spark)
-    land(t.sub, f"{scratch}/in", 3)
+    early = F.col("filed") < 20150101
+    land(t.sub.filter(early), f"{scratch}/in", 2)
+    q = filing_counts.start_filing_counts(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    q.awaitTermination()
+    land(t.sub.filter(~early), f"{scratch}/in", 2)
     q = filing_counts.start_filing_counts(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
     q.awaitTermination()
     want = t.sub.groupBy("batch", "form").agg(F.count(F.lit(1)).alias("filings"),
@@ -80,12 +84,14 @@ def test_stream_filing_counts(spark, scratch):
     assert rows(filing_counts.read_counts(spark, f"{scratch}/out")) == rows(want)
 
 
-def test_stream_index_totals_equal_batch(spark, scratch):
+def test_stream_index_totals_equal_batch_after_restart(spark, scratch):
     t = tables(spark, "sf0.001")
-    land(t.num, f"{scratch}/in", 3)
-    q = index_totals.start_index_totals(spark, f"{scratch}/in", t.sub, t.roster,
-                                        f"{scratch}/state", f"{scratch}/ck")
-    q.awaitTermination()
+    late = F.col("ddate") >= 20160101
+    for part in (~late, late):
+        land(t.num.filter(part), f"{scratch}/in", 2)
+        q = index_totals.start_index_totals(spark, f"{scratch}/in", t.sub, t.roster,
+                                            f"{scratch}/state", f"{scratch}/ck")
+        q.awaitTermination()
     series = revenue.revenue_series(facts.quarterly_facts(t.num, t.sub),
                                     facts.annual_facts(t.num, t.sub), "clean")
     want = membership.index_total(series, t.roster, spark, "clean")
