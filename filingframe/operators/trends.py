@@ -183,3 +183,27 @@ def metric_series(quarterly: DataFrame, roster: DataFrame, tag: str, start) -> D
             .select("cik", "quarter_end", "ddate", "period", "value"))
     return order_series(rows, ["cik"], [F.col("quarter_end").asc(), F.col("ddate").asc(),
                                         F.col("period").asc(), F.col("value").asc_nulls_last()])
+
+
+def quarterly_net_income(quarterly: DataFrame, tag: str = "NetIncomeLoss") -> DataFrame:
+    """One net income value per company and calendar quarter.
+
+    Facts of the concept with a real date, placed in their quarter; per
+    company and quarter the greatest ``ddate``, then the greatest value with
+    NULLs last.
+    """
+    day = parse_compact_date("ddate")
+    rows = (quarterly.filter((F.col("tag") == tag) & day.isNotNull())
+            .withColumn("quarter_end", quarter_end(day)))
+    return first_per_key(rows, ("cik", "quarter_end"),
+                         [F.col("ddate").desc(), F.col("value").desc_nulls_last()])
+
+
+def net_margin(series: DataFrame, net_income: DataFrame) -> DataFrame:
+    """Net income over revenue per company and quarter, where both are present."""
+    ni = net_income.select("cik", "quarter_end", F.col("value").alias("net_income"))
+    margin = F.when(F.col("value") != 0,
+                    F.col("net_income").cast("double") / F.col("value").cast("double"))
+    return (series.join(ni, ["cik", "quarter_end"])
+            .select("cik", "quarter_end", F.col("value").cast(AMOUNT).alias("revenue"),
+                    "net_income", "is_derived", margin.alias("margin")))

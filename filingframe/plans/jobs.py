@@ -287,6 +287,14 @@ def annual_quarter_reconciliation(spark: SparkSession, tables_dir: str) -> DataF
     return trends.annual_reconciliation(annual_best, _clean_series(t))
 
 
+def net_margin_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly net income over clean revenue per company."""
+    t = _t(spark, tables_dir)
+    quarterly = _current_quarterly(t)
+    series = revenue.revenue_series(quarterly, _current_annual(t), "clean")
+    return trends.net_margin(series, trends.quarterly_net_income(quarterly))
+
+
 def revenue_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Straight-line revenue trend per company and next quarter's forecast."""
     return trends.trend_forecast(_clean_series(_t(spark, tables_dir)))
