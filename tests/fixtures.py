@@ -1,4 +1,4 @@
-"""Small literal tables for the worked cases."""
+"""Small literal tables for the worked cases; all companies and values are made up for the tests."""
 
 from __future__ import annotations
 

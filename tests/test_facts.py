@@ -13,6 +13,7 @@ SUB = "adsh string, cik bigint, name string, form string, period int, fp string"
 
 
 def test_restatement_worked_case(spark):
+    # Made-up filings of one company for the test.
     sub = spark.createDataFrame([
         ("a1", 1, "CO", "10-Q", 20180331, "Q1"), ("a2", 1, "CO", "10-Q", 20190331, "Q1"),
         ("a3", 1, "CO", "10-Q", 20190331, "Q1"), ("a4", 1, "CO", "10-K/A", 20190630, "FY"),

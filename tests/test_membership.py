@@ -12,6 +12,7 @@ D = dt.date
 START, END = D(2014, 12, 31), D(2015, 9, 30)
 DATES = (D(2014, 12, 31), D(2015, 3, 31), D(2015, 6, 30))
 ROSTER = "cik bigint, member_name string, start_text string, end_text string"
+# Made-up roster spells and revenue for the test.
 SPELLS = [(1, "One", "1/1/2010", "3/31/2015"), (2, "Two", "3/31/2015", "12/31/2020"),
           (3, "Three", "1/1/2010", None)]
 REVENUE = {1: 10, 2: 20, 3: 40}
