@@ -48,6 +48,18 @@ def test_stream_current_facts_with_restart(spark, scratch):
     assert rows(got) == rows(facts.quarterly_facts(num, t.sub))
 
 
+def test_stream_current_facts_merge_with_restart(spark, scratch):
+    t = tables(spark, "sf0.001")
+    later = F.col("ddate") >= 20160101
+    for part in (~later, later):
+        land(t.num.filter(part), f"{scratch}/in", 2)
+        q = current_facts.start_current_facts_merge(spark, f"{scratch}/in", t.sub,
+                                                    f"{scratch}/store", f"{scratch}/ck")
+        q.awaitTermination()
+    got = current_facts.merged_current_facts(spark, f"{scratch}/store")
+    assert rows(got) == rows(facts.quarterly_facts(t.num, t.sub))
+
+
 def test_replayed_token_changes_nothing(spark, scratch):
     t = tables(spark, "sf0.001")
     store = CurrentFactsStore(spark, f"{scratch}/store")
