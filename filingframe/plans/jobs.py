@@ -56,6 +56,26 @@ def _clean_series(t: Tables) -> DataFrame:
     return revenue.revenue_series(_current_quarterly(t), _current_annual(t), "clean")
 
 
+class _Members(Tables):
+    """The tables with filings restricted to roster companies.
+
+    Current facts and revenue series are computed per company, so dropping
+    other companies' filings before the numbers are joined gives the same
+    rows for members while every shuffle carries only index members.
+    """
+
+    def __getattr__(self, name: str) -> DataFrame:
+        df = super().__getattr__(name)
+        if name == "sub":
+            members = super().__getattr__("roster").select("cik").distinct()
+            return df.join(members, "cik", "left_semi")
+        return df
+
+
+def _members(spark: SparkSession, tables_dir: str) -> Tables:
+    return _Members(spark, tables_dir)
+
+
 # ---- dates and calendar -------------------------------------------------------
 
 def parse_fact_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,7 +335,7 @@ def patch_roster(spark: SparkSession, tables_dir: str, cik: int = 1000730,
 
 def member_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current quarterly facts of roster companies, once per roster row."""
-    t = _t(spark, tables_dir)
+    t = _members(spark, tables_dir)
     return (membership.join_roster(_current_quarterly(t), t.roster, "study")
             .select("cik", "name", "tag", "ddate", "value", "period", "member_name",
                     "start_text", "end_text"))
@@ -323,33 +343,33 @@ def member_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def member_facts_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current quarterly facts of roster companies, each once."""
-    t = _t(spark, tables_dir)
+    t = _members(spark, tables_dir)
     return membership.join_roster(_current_quarterly(t), t.roster, "clean")
 
 
 def point_in_time_member_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean revenue rows where the company was a member at that quarter end."""
-    t = _t(spark, tables_dir)
+    t = _members(spark, tables_dir)
     return (membership.join_members_at(_clean_series(t), t.roster, "clean")
             .select("cik", "quarter_end", "tag", "value", "is_derived"))
 
 
 def index_revenue_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per quarter end, revenue over index members in the study's counting."""
-    t = _t(spark, tables_dir)
+    t = _members(spark, tables_dir)
     series = membership.member_revenue_series(_current_quarterly(t), _current_annual(t), t.roster)
     return membership.index_total(series, t.roster, spark, "study")
 
 
 def index_revenue_totals_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per quarter end, revenue over index members, each member once."""
-    t = _t(spark, tables_dir)
+    t = _members(spark, tables_dir)
     return membership.index_total(_clean_series(t), t.roster, spark, "clean")
 
 
 def index_net_income_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per quarter end, net income over the index members at that date."""
-    t = _t(spark, tables_dir)
+    t = _members(spark, tables_dir)
     ni = facts.latest_version(
         facts.quarterly_candidates(t.num, t.sub).filter(F.col("tag") == "NetIncomeLoss"))
     day = parse_compact_date("ddate")
@@ -368,7 +388,7 @@ def index_member_revenue_share(spark: SparkSession, tables_dir: str) -> DataFram
     The known total is a window sum over the quarter's member rows, so the
     series is computed once; a quarter holds one row per member.
     """
-    t = _t(spark, tables_dir)
+    t = _members(spark, tables_dir)
     rows = membership.join_members_at(_clean_series(t), t.roster, "clean")
     known = F.sum("value").over(Window.partitionBy("quarter_end"))
     share = F.when(known != 0, F.col("value").cast("double") / known.cast("double"))
@@ -464,7 +484,7 @@ def validate_facts(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def net_income_series(spark: SparkSession, tables_dir: str,
                       start: dt.date = membership.ANALYSIS_START) -> DataFrame:
     """Quarterly net income of roster companies from ``start``, numbered per company."""
-    t = _t(spark, tables_dir)
+    t = _members(spark, tables_dir)
     return trends.metric_series(_current_quarterly(t), t.roster, "NetIncomeLoss", start)
 
 
@@ -488,7 +508,7 @@ def quarterly_price_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def index_revenue_vs_level(spark: SparkSession, tables_dir: str,
                            symbol: str = "^ZCOMP") -> DataFrame:
     """Clean index revenue totals per quarter end beside the index level's close."""
-    t = _t(spark, tables_dir)
+    t = _members(spark, tables_dir)
     totals = membership.index_total(_clean_series(t), t.roster, spark, "clean")
     return prices.revenue_beside_level(totals, t.prices, symbol)
 
