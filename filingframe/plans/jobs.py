@@ -67,7 +67,7 @@ class _Members(Tables):
     def __getattr__(self, name: str) -> DataFrame:
         df = super().__getattr__(name)
         if name == "sub":
-            members = super().__getattr__("roster").select("cik").distinct()
+            members = super().__getattr__("roster").select("cik")
             return df.join(members, "cik", "left_semi")
         return df
 
