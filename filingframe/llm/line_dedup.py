@@ -23,10 +23,15 @@ def _split(text: Column) -> Column:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line) of every line with a word, trimmed of outer white space."""
-    lines = docs.select(docs["doc_id"], F.posexplode(_split(docs["text"])).alias("line_no", "line"))
-    return lines.select("doc_id", "line_no", F.regexp_replace("line", r"^\s+|\s+$", "").alias("line")
-                        ).filter("line != ''")
+    """(doc_id, line_no, line, n) of every line with a word, trimmed of outer white space.
+
+    Lines are trimmed and measured before they become rows: later steps use both many
+    times over and find them computed.
+    """
+    trimmed = F.transform(_split(docs["text"]), lambda x: F.btrim(x, F.lit(" \t\r\x0b\x0c")))
+    sized = F.transform(trimmed, lambda x: F.struct(x.alias("line"), F.length(x).alias("n")))
+    lines = docs.select(docs["doc_id"], F.posexplode(sized).alias("line_no", "row"))
+    return lines.select("doc_id", "line_no", "row.line", "row.n").filter("n > 0")
 
 
 def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
@@ -40,18 +45,18 @@ def _key(line: Column, length: Column, i: int, start: Column, size: Column) -> C
     return F.xxhash64(length, F.lit(i), F.substring(line, start, size))
 
 
-def index_keys(line: Column, max_edits: int) -> Column:
+def index_keys(line: Column, n: Column, max_edits: int) -> Column:
     """Keys under which a line is found: its length and each of its segments."""
-    n, parts = F.length(line), max_edits + 1
+    parts = max_edits + 1
     return F.array(*(_key(line, n, i, *_segment(n, i, parts)) for i in range(parts)))
 
 
-def probe_keys(line: Column, max_edits: int) -> Column:
+def probe_keys(line: Column, n: Column, max_edits: int) -> Column:
     """Keys to look up for lines of the same length or up to `max_edits` shorter.
 
     Edits before and after a matching segment bound how far it can have moved.
     """
-    n, parts, keys = F.length(line), max_edits + 1, []
+    parts, keys = max_edits + 1, []
     for shorter in range(max_edits + 1):
         for i in range(parts):
             left, right = i, max_edits - i
@@ -71,34 +76,30 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     doc_id count as one document. Columns other than doc_id and text are ignored.
     """
     lines = document_lines(docs)
-    place = F.struct("doc_id", "line_no")
-    pair = F.struct(F.xxhash64("line").alias("a"), F.xxhash64("line", F.lit("again")).alias("b"),
-                    F.length("line").alias("n"))
-    marked = written(lines.select("doc_id", "line_no", pair.alias("hash")), "lines")
-    firsts = written(marked.groupBy("hash").agg(F.min(place).alias("first")), "first-lines")
-
-    long_lines = lines.filter(F.length("line") >= min_chars)
-    line = F.col("line")
-    keyed = long_lines.select(pair.alias("hash"), "line").select(
-        "hash", index_keys(line, max_edits).alias("index"), probe_keys(line, max_edits).alias("probe"))
-    index = keyed.select(F.explode("index").alias("key"), "hash").distinct()
-    probe = keyed.select(F.explode("probe").alias("key"), F.col("hash").alias("other")).distinct()
-    pairs = written(index.join(probe, "key").filter("hash != other").select("hash", "other").distinct(), "pairs")
-
-    wanted = pairs.select("hash").union(pairs.select("other")).distinct()
-    texts = written(long_lines.select(pair.alias("hash"), "line").join(wanted, "hash", "left_semi")
-                    .dropDuplicates(["hash"]).join(firsts, "hash"), "candidate-lines")
-    one = texts.select("hash", F.col("line").alias("line_a"), F.col("first").alias("first_a"))
-    two = texts.select(F.col("hash").alias("other"), F.col("line").alias("line_b"),
-                       F.col("first").alias("first_b"))
-    edits = F.levenshtein("line_a", "line_b", max_edits)
-    near = pairs.join(one, "hash").join(two, "other").withColumn("edits", edits).filter("edits >= 0").select(
-        F.when(F.col("first_a") > F.col("first_b"), F.col("hash")).otherwise(F.col("other")).alias("hash"),
-        F.struct(F.least("first_a", "first_b").alias("first"), "edits").alias("near")
-    ).groupBy("hash").agg(F.min("near").alias("near"))
-
-    known = firsts.join(near, "hash", "left")
-    found = marked.join(known, "hash").withColumn("place", place)
+    place, line, n = F.struct("doc_id", "line_no"), F.col("line"), F.col("n")
+    own = [F.xxhash64("line").alias("id"), F.xxhash64("line", F.lit("again")).alias("check")]
+    marked = written(lines.select("doc_id", "line_no", *own), "lines")
+    firsts = written(marked.groupBy("id", "check").agg(F.min(place).alias("first")), "first-lines")
+
+    # Candidates travel as line ids; two lines with one id are told apart by `check` below.
+    long_lines = lines.filter(n >= min_chars)
+    index = long_lines.select(own[0], F.explode(index_keys(line, n, max_edits)).alias("key")).distinct()
+    probe = long_lines.select(own[0].alias("other"), F.explode(probe_keys(line, n, max_edits)).alias("key")).distinct()
+    pairs = written(index.join(probe, "key").filter("id != other").select("id", "other").distinct(), "line-pairs")
+
+    wanted = pairs.select("id").union(pairs.select("other")).distinct()
+    texts = written(long_lines.select(*own, "line").join(wanted, "id", "left_semi")
+                    .dropDuplicates(["id", "check"]).join(firsts, ["id", "check"]), "candidate-lines")
+    one, two = texts.alias("one"), texts.alias("two")
+    near = pairs.join(one, F.col("one.id") == pairs["id"]).join(two, F.col("two.id") == F.col("other")).select(
+        F.levenshtein("one.line", "two.line", max_edits).alias("edits"),
+        F.when(F.col("one.first") > F.col("two.first"), F.struct("one.id", "one.check"))
+        .otherwise(F.struct("two.id", "two.check")).alias("later"),
+        F.least("one.first", "two.first").alias("first")
+    ).filter("edits >= 0").groupBy("later.id", "later.check").agg(F.min(F.struct("first", "edits")).alias("near"))
+
+    known = firsts.join(near, ["id", "check"], "left")
+    found = marked.join(known, ["id", "check"]).withColumn("place", place)
     source = F.when(F.col("place") > F.col("first"), F.struct("first", F.lit(0).alias("edits"))
                     ).otherwise(F.col("near"))
     return found.withColumn("source", source).filter("source is not null").select(
