@@ -16,6 +16,8 @@ from filingframe.llm.components import written
 
 MAX_EDITS = 2
 MIN_CHARS = 24
+# Lines of so many consecutive lengths are indexed together; at least twice the edits.
+WIDTH = 8
 
 
 def _split(text: Column) -> Column:
@@ -34,36 +36,36 @@ def document_lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "line_no", "row.line", "row.n").filter("n > 0")
 
 
-def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
-    """One-based start and length of segment i of a line of the given length; later ones are longer."""
-    short = F.floor(length / parts).cast("int")
-    longer = F.greatest(F.lit(0), F.lit(i) - (parts - length % parts)).cast("int")
-    return short * i + longer + 1, short + (F.lit(i) >= parts - length % parts).cast("int")
+def _key(line: Column, n: Column, base: Column, i: int, max_edits: int, move: int = 0) -> Column:
+    """Hash of segment i of a line, for lines of `base` to `base` + WIDTH - 1 characters.
 
-
-def _key(line: Column, length: Column, i: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(length, F.lit(i), F.substring(line, start, size))
+    Segments of the first half lie at a distance from the start of the line, the others
+    from its end, so that lines of different length find each other. `move` looks that
+    many characters further on.
+    """
+    size = F.floor(base / (max_edits + 1)).cast("int")
+    start = size * i if 2 * i <= max_edits else n - size * (max_edits + 1 - i)
+    return F.xxhash64(base, F.lit(i), F.substring(line, start + (move + 1), size))
 
 
 def index_keys(line: Column, n: Column, max_edits: int) -> Column:
-    """Keys under which a line is found: its length and each of its segments."""
-    parts = max_edits + 1
-    return F.array(*(_key(line, n, i, *_segment(n, i, parts)) for i in range(parts)))
+    """Keys under which a line is found: its length class with each of its segments."""
+    return F.array(*(_key(line, n, n - n % WIDTH, i, max_edits) for i in range(max_edits + 1)))
 
 
 def probe_keys(line: Column, n: Column, max_edits: int) -> Column:
-    """Keys to look up for lines of the same length or up to `max_edits` shorter.
+    """Keys that find every indexed line within `max_edits` edits.
 
-    Edits before and after a matching segment bound how far it can have moved.
+    Of the segments of such a line at least one is unchanged and has at most as many edits
+    before it as there are segments before it, and so for those after it; that bounds how
+    far it can have moved. Lengths differ by the edits at most, so two classes can be meant.
     """
-    parts, keys = max_edits + 1, []
-    for shorter in range(max_edits + 1):
-        for i in range(parts):
-            left, right = i, max_edits - i
-            start, size = _segment(n - shorter, i, parts)
-            for move in range(max(-left, shorter - right), min(left, shorter + right) + 1):
-                keys.append(_key(line, n - shorter, i, start + move, size))
-    return F.array_distinct(F.array(*keys))
+    def keys(base: Column) -> Column:
+        return F.array(*(_key(line, n, base, i, max_edits, move) for i in range(max_edits + 1)
+                         for far in [min(i, max_edits - i)] for move in range(-far, far + 1)))
+
+    low, high = (m - m % WIDTH for m in (n - max_edits, n + max_edits))
+    return F.when(low == high, keys(low)).otherwise(F.concat(keys(low), keys(high)))
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
