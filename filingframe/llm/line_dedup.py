@@ -36,6 +36,17 @@ def document_lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "line_no", "row.line", "row.n").filter("n > 0")
 
 
+def _line_id(line: Column, n: Column) -> Column:
+    """58 bits of the line's hash under 6 bits of its length, so that ids alone show lines too long or short."""
+    return F.xxhash64(line).bitwiseAND(F.lit((1 << 58) - 1)) + F.shiftleft((n % 64).cast("long"), 58)
+
+
+def _lengths_near(a: Column, b: Column, max_edits: int) -> Column:
+    """Whether the lengths in two line ids can differ by so few edits."""
+    apart = F.shiftrightunsigned(a, 58) - F.shiftrightunsigned(b, 58)
+    return (apart + 64 + max_edits) % 64 <= 2 * max_edits
+
+
 def _key(line: Column, n: Column, base: Column, i: int, max_edits: int, move: int = 0) -> Column:
     """Hash of segment i of a line, for lines of `base` to `base` + WIDTH - 1 characters.
 
@@ -79,18 +90,22 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     """
     lines = document_lines(docs)
     place, line, n = F.struct("doc_id", "line_no"), F.col("line"), F.col("n")
-    own = [F.xxhash64("line").alias("id"), F.xxhash64("line", F.lit("again")).alias("check")]
-    marked = written(lines.select("doc_id", "line_no", *own), "lines")
+    own = {"id": _line_id(line, n), "check": F.xxhash64("line", F.lit("again"))}
+    lines, compared = lines.withColumns(own), n >= min_chars
+    marked = written(lines.select(
+        "doc_id", "line_no", "id", "check", F.when(compared, index_keys(line, n, max_edits)).alias("index"),
+        F.when(compared, probe_keys(line, n, max_edits)).alias("probe")), "lines")
     firsts = written(marked.groupBy("id", "check").agg(F.min(place).alias("first")), "first-lines")
 
     # Candidates travel as line ids; two lines with one id are told apart by `check` below.
-    long_lines = lines.filter(n >= min_chars)
-    index = long_lines.select(own[0], F.explode(index_keys(line, n, max_edits)).alias("key")).distinct()
-    probe = long_lines.select(own[0].alias("other"), F.explode(probe_keys(line, n, max_edits)).alias("key")).distinct()
-    pairs = written(index.join(probe, "key").filter("id != other").select("id", "other").distinct(), "line-pairs")
+    index = marked.select("id", F.explode("index").alias("key")).distinct()
+    probe = marked.select(F.col("id").alias("other"), F.explode("probe").alias("key")).distinct()
+    near_lengths = _lengths_near(F.col("id"), F.col("other"), max_edits)
+    pairs = written(index.join(probe, "key").filter((F.col("id") != F.col("other")) & near_lengths).select(
+        "id", "other").distinct(), "line-pairs")
 
     wanted = pairs.select("id").union(pairs.select("other")).distinct()
-    texts = written(long_lines.select(*own, "line").join(wanted, "id", "left_semi")
+    texts = written(lines.filter(compared).select("id", "check", "line").join(wanted, "id", "left_semi")
                     .dropDuplicates(["id", "check"]).join(firsts, ["id", "check"]), "candidate-lines")
     one, two = texts.alias("one"), texts.alias("two")
     near = pairs.join(one, F.col("one.id") == pairs["id"]).join(two, F.col("two.id") == F.col("other")).select(
@@ -101,7 +116,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     ).filter("edits >= 0").groupBy("later.id", "later.check").agg(F.min(F.struct("first", "edits")).alias("near"))
 
     known = firsts.join(near, ["id", "check"], "left")
-    found = marked.join(known, ["id", "check"]).withColumn("place", place)
+    found = marked.select("doc_id", "line_no", "id", "check").join(known, ["id", "check"]).withColumn("place", place)
     source = F.when(F.col("place") > F.col("first"), F.struct("first", F.lit(0).alias("edits"))
                     ).otherwise(F.col("near"))
     return found.withColumn("source", source).filter("source is not null").select(
