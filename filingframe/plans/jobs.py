@@ -30,7 +30,8 @@ from filingframe.operators import (
     trends,
 )
 from filingframe.plans import report
-from filingframe.session import work_dir
+from filingframe.plans.saved import open_table, save_table
+from filingframe.session import fresh_dir
 from filingframe.sources.tables import Tables, save_and_reload
 
 FORMS = facts.ANNUAL_AND_QUARTERLY
@@ -140,15 +141,13 @@ def facts_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- current facts ---------------------------------------------------------------
 
 def quarterly_facts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save and return the current quarterly facts."""
-    path = out_dir or work_dir(spark, "current", "quarterly_facts")
-    return save_and_reload(_current_quarterly(_t(spark, tables_dir)), path)
+    """Save the current quarterly facts as the table `quarterly_facts` and return them."""
+    return save_table(_current_quarterly(_t(spark, tables_dir)), "quarterly_facts", out_dir)
 
 
 def annual_facts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save and return the current annual facts."""
-    path = out_dir or work_dir(spark, "current", "annual_facts")
-    return save_and_reload(_current_annual(_t(spark, tables_dir)), path)
+    """Save the current annual facts as the table `annual_facts` and return them."""
+    return save_table(_current_annual(_t(spark, tables_dir)), "annual_facts", out_dir)
 
 
 def quarterly_facts_with_amendments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,6 +332,31 @@ def patch_roster(spark: SparkSession, tables_dir: str, cik: int = 1000730,
     return membership.patch_roster(_t(spark, tables_dir).roster, cik, column, value)
 
 
+def saved_index_totals(spark: SparkSession, tables_dir: str, cik: int = 1000730,
+                       end_date: dt.date = dt.date(2015, 3, 19),
+                       start: dt.date = membership.ANALYSIS_START,
+                       end: dt.date = membership.ANALYSIS_END) -> DataFrame:
+    """Index revenue from the saved current facts, with one company's membership end corrected.
+
+    Reads the tables that `quarterly_facts` and `annual_facts` saved, and of the folder
+    only the roster. The correction decides who is a member at a date; the series counts
+    a company's facts as the uncorrected roster does.
+    """
+    roster = membership.parse_roster(_t(spark, tables_dir).roster)
+    series = membership.member_revenue_series(
+        open_table(spark, "quarterly_facts"), open_table(spark, "annual_facts"), roster)
+    corrected = membership.patch_roster(_t(spark, tables_dir).roster, cik, "end_date", end_date)
+    return membership.index_total(series, corrected, spark, "study", start, end)
+
+
+def corrected_index_totals(spark: SparkSession, tables_dir: str, cik: int = 1000730,
+                           end_date: dt.date = dt.date(2015, 3, 19)) -> DataFrame:
+    """Save the current facts, then total index revenue over a corrected roster in a new session."""
+    quarterly_facts(spark, tables_dir)
+    annual_facts(spark, tables_dir)
+    return saved_index_totals(spark.newSession(), tables_dir, cik, end_date)
+
+
 def member_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current quarterly facts of roster companies, once per roster row."""
     t = _members(spark, tables_dir)
@@ -470,13 +494,9 @@ def duplicate_fact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_facts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save accepted and quarantined numbers; return the quarantine with reasons."""
     t = _t(spark, tables_dir)
-    root = out_dir or work_dir(spark, "validated")
-    checked = save_and_reload(quality.validate_facts(t.num, t.sub), f"{root}/checked",
-                              partition_by=None)
-    checked.filter(F.col("reason").isNull()).drop("reason") \
-        .write.mode("overwrite").parquet(f"{root}/accepted")
-    quarantine = checked.filter(F.col("reason").isNotNull())
-    return save_and_reload(quarantine, f"{root}/quarantine")
+    checked = quality.validate_facts(t.num, t.sub).withColumn("accepted", F.col("reason").isNull())
+    saved = save_and_reload(checked, out_dir or fresh_dir(spark, "validated"), partition_by=["accepted"])
+    return saved.filter(~F.col("accepted")).drop("accepted")
 
 
 # ---- prices ------------------------------------------------------------------------
@@ -537,7 +557,7 @@ def index_revenue_report(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """The whole index study: saved current facts, member series and quarterly totals."""
     t = _t(spark, tables_dir)
-    return report.index_revenue_report(spark, t.num, t.sub, t.roster, out_dir or work_dir(spark, "index_revenue_report"))
+    return report.index_revenue_report(spark, t.num, t.sub, t.roster, out_dir or fresh_dir(spark, "index_revenue_report"))
 
 
 def revenue_tag_synonyms(spark: SparkSession, tables_dir: str) -> DataFrame:

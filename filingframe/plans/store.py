@@ -40,6 +40,10 @@ class VersionedTable:
         versions = self._versions()
         return versions[-1][2] if versions else None
 
+    def path_of(self, token: str) -> str:
+        """Folder of the version committed for a token."""
+        return next(path for _, tok, path in self._versions() if tok == token)
+
     def has_token(self, token: str) -> bool:
         return any(tok == token for _, tok, _ in self._versions())
 

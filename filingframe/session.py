@@ -9,6 +9,7 @@ survive the loss of an executor.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
@@ -42,6 +43,16 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex)
 
 
+def stream_token(spark: SparkSession, checkpoint: str, epoch_id: int) -> str:
+    """A name for one epoch of one streaming query, the same when a restart replays it.
+
+    The query's id comes from its checkpoint, so a new checkpoint over tables that an
+    older query wrote never takes its own epochs for finished ones.
+    """
+    metadata = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+    return f"{json.loads(metadata)['id']}-{epoch_id}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
@@ -60,4 +71,4 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
-__all__ = ["checkpoint_root", "work_dir", "fresh_dir", "path_exists", "list_dir"]
+__all__ = ["checkpoint_root", "stream_token", "work_dir", "fresh_dir", "path_exists", "list_dir"]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from filingframe.plans.store import VersionedTable
 from filingframe.schemas import SUB
+from filingframe.session import stream_token
 
 
 def filing_counts(filings: DataFrame) -> DataFrame:
@@ -34,7 +35,9 @@ def start_filing_counts(spark: SparkSession, landing: str, result_root: str, che
     table = VersionedTable(spark, result_root)
 
     def save(batch: DataFrame, epoch_id: int) -> None:
-        table.commit(f"epoch-{epoch_id}", lambda _: batch)
+        # A replayed epoch must run even if its result is saved: running it saves the counts' state.
+        if not table.commit(stream_token(spark, checkpoint, epoch_id), lambda _: batch):
+            batch.write.format("noop").mode("overwrite").save()
 
     writer = (filing_counts(filings).writeStream.outputMode("complete").foreachBatch(save)
               .option("checkpointLocation", checkpoint))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filingframe.operators import facts, membership, revenue
 from filingframe.plans.store import VersionedTable
 from filingframe.plans.upsert import CurrentFactsStore
+from filingframe.session import stream_token
 from filingframe.streaming.current_facts import stream_numbers
 
 
@@ -36,7 +37,7 @@ def start_index_totals(spark: SparkSession, landing: str, sub: DataFrame, roster
         .join(members, "cik", "left_semi")
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        token = f"epoch-{epoch_id}"
+        token = stream_token(spark, checkpoint, epoch_id)
         if totals.has_token(token):
             return
         quarterly.merge(facts.filter_quarterly(batch), token)

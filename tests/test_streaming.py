@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 from collections import Counter
 from decimal import Decimal
 
@@ -96,6 +97,22 @@ def test_stream_filing_counts_with_restart(spark, scratch):
     assert rows(filing_counts.read_counts(spark, f"{scratch}/out")) == rows(want)
 
 
+def test_filing_counts_survive_a_stop_before_the_epoch_is_marked_done(spark, scratch):
+    t = tables(spark)
+    early = F.col("filed") < 20150101
+    for part in (early, ~early):
+        land(t.sub.filter(part), f"{scratch}/in", 1)
+        filing_counts.start_filing_counts(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+        # A copy of the checkpoint as a stop leaves it: result saved, last commit and state missing.
+        last = max(os.listdir(f"{scratch}/ck/commits"), key=lambda n: int(n) if n.isdigit() else -1)
+        shutil.copytree(f"{scratch}/ck", f"{scratch}/stopped", dirs_exist_ok=True, ignore=lambda d, names: [
+            n for n in names if (d.endswith("commits") and last in n) or n.startswith(f"{int(last) + 1}.")])
+        filing_counts.start_filing_counts(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/stopped").awaitTermination()
+    want = t.sub.groupBy("batch", "form").agg(F.count(F.lit(1)).alias("filings"),
+                                              F.countDistinct("cik").alias("companies"))
+    assert rows(filing_counts.read_counts(spark, f"{scratch}/out")) == rows(want)
+
+
 def test_stream_index_totals_equal_batch_after_restart(spark, scratch):
     t = tables(spark, "sf0.001")
     late = F.col("ddate") >= 20160101
