@@ -155,3 +155,21 @@ def test_restatement_alerts_match_consecutive_filings(spark, scratch):
                  for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [("Revenues", "a1", "a2", "10.0000", "12.0000"),
                    ("Revenues", "a2", "a3", "12.0000", "11.0000")]
+
+
+def test_split_and_sibling_filings_are_no_restatements(spark, scratch):
+    # Made-up filings: b1 arrives in two parts, b2 is a sibling's report for the same period,
+    # b3 and b4 repeat their values a year later, and b5 brings a new one.
+    t0 = dt.datetime(2019, 1, 1)
+    sub = spark.createDataFrame([
+        (f"b{i}", 1, "10-Q", period, t0 + dt.timedelta(days=i)) for i, period in
+        enumerate((20180331, 20180331, 20190331, 20190331, 20200331), 1)], SUB)
+    for name, value in (("b1", 10), ("b1", 11), ("b2", 7), ("b3", 10), ("b3", 11), ("b4", 7), ("b5", 8)):
+        row = (name, "Revenues", "v", None, 20180331, 1, "USD", Decimal(value), None)
+        spark.createDataFrame([row], NUM).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    q = restatements.start_restatement_alerts(spark, f"{scratch}/in", sub, f"{scratch}/out",
+                                              f"{scratch}/ck")
+    q.awaitTermination()
+    got = [(r["previous_values"], r["adsh"], r["new_values"])
+           for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert got == [("7.0000;10.0000;11.0000", "b5", "8.0000")]
