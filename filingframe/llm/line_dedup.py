@@ -3,12 +3,16 @@
 Equal lines meet by their hash. For the rest a segment-partition join finds
 candidates: a line is cut into one segment more than the allowed edits, so a line
 within that distance holds at least one segment unchanged, and only near its own
-place and at lines of almost the same length. The distance of candidates is then
-computed within a band of that width.
+place and at lines of almost the same length. A segment that very many lines share
+says little; such lines meet by all of their text but as many pieces as there can be
+edits. The distance of candidates is then computed within a band of that width.
 """
 
 from __future__ import annotations
 
+from itertools import combinations, pairwise, product
+from string import ascii_lowercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +22,8 @@ MAX_EDITS = 2
 MIN_CHARS = 24
 # Lines of so many consecutive lengths are indexed together; at least twice the edits.
 WIDTH = 8
+# A segment found in more lines than this is too common to compare all of them.
+CROWD = 100
 
 
 def _split(text: Column) -> Column:
@@ -41,10 +47,13 @@ def _line_id(line: Column, n: Column) -> Column:
     return F.xxhash64(line).bitwiseAND(F.lit((1 << 58) - 1)) + F.shiftleft((n % 64).cast("long"), 58)
 
 
-def _lengths_near(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether the lengths in two line ids can differ by so few edits."""
-    apart = F.shiftrightunsigned(a, 58) - F.shiftrightunsigned(b, 58)
-    return (apart + 64 + max_edits) % 64 <= 2 * max_edits
+def _may_match(indexed: Column, probing: Column, max_edits: int) -> Column:
+    """Whether two line ids allow so few edits; of both orders of a pair only one passes.
+
+    The longer line probes; of equally long ones, that with the larger id.
+    """
+    more = (F.shiftrightunsigned(probing, 58) - F.shiftrightunsigned(indexed, 58) + 64) % 64
+    return (more <= max_edits) & ((more > 0) | (indexed < probing))
 
 
 def _key(line: Column, n: Column, base: Column, i: int, max_edits: int, move: int = 0) -> Column:
@@ -64,22 +73,64 @@ def index_keys(line: Column, n: Column, max_edits: int) -> Column:
     return F.array(*(_key(line, n, n - n % WIDTH, i, max_edits) for i in range(max_edits + 1)))
 
 
+def _shorter_classes(n: Column, max_edits: int) -> tuple[Column, Column]:
+    """Length classes of lines as long as this one or up to `max_edits` shorter; they can be one."""
+    return tuple(m - m % WIDTH for m in (n - max_edits, n))
+
+
 def probe_keys(line: Column, n: Column, max_edits: int) -> Column:
-    """Keys that find every indexed line within `max_edits` edits.
+    """Keys that find every indexed line within `max_edits` edits that is not longer.
 
     Of the segments of such a line at least one is unchanged and has at most as many edits
     before it as there are segments before it, and so for those after it; that bounds how
-    far it can have moved. Lengths differ by the edits at most, so two classes can be meant.
+    far it can have moved.
     """
     def keys(base: Column) -> Column:
         return F.array(*(_key(line, n, base, i, max_edits, move) for i in range(max_edits + 1)
                          for far in [min(i, max_edits - i)] for move in range(-far, far + 1)))
 
-    low, high = (m - m % WIDTH for m in (n - max_edits, n + max_edits))
+    low, high = _shorter_classes(n, max_edits)
     return F.when(low == high, keys(low)).otherwise(F.concat(keys(low), keys(high)))
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def _rest_keys(lines: DataFrame, classes: Column, max_edits: int, reach: int = 0) -> DataFrame:
+    """(id, letters, key): hashes of each line without `max_edits` of its pieces, for every choice of those.
+
+    Text before the first piece left out is taken from the start of the line and text
+    after the last one from its end; what lies between can have moved by `reach` characters.
+    """
+    edits = max(max_edits, 1)
+    pieces, choices = edits + 3, []
+    for out in combinations(range(pieces), edits):
+        between = [(a + 1, b) for a, b in pairwise(out) if b > a + 1]
+        for moves in product(range(-reach, reach + 1), repeat=len(between)):
+            runs = [(0, out[0], 0), *((a, b, move) for (a, b), move in zip(between, moves, strict=True))]
+            choices.append(F.struct(
+                F.lit(str(out)).alias("out"), F.lit(pieces - 1 - out[-1]).alias("tail"),
+                F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in zip(("a", "b", "move"), run, strict=True)))
+                          for run in runs)).alias("runs")))
+    rows = lines.select("id", "letters", "line", "n", F.explode(F.array_distinct(classes)).alias("base")).select(
+        "*", F.explode(F.array(*choices)).alias("choice"))
+    size, choice = F.floor(F.col("base") / pieces).cast("int"), F.col("choice")
+    kept = F.transform(choice["runs"], lambda run: F.substring(
+        "line", size * run["a"] + run["move"] + 1, size * (run["b"] - run["a"])))
+    tail = F.substring("line", F.col("n") - size * choice["tail"] + 1, size * choice["tail"])
+    return rows.select("id", "letters", F.xxhash64("base", choice["out"], kept, tail).alias("key")).distinct()
+
+
+def _letters(line: Column) -> Column:
+    """How often each letter from a to z occurs."""
+    return F.array(*(F.length(line) - F.length(F.replace(line, F.lit(x), F.lit(""))) for x in ascii_lowercase))
+
+
+def _letters_near(a: Column, b: Column, max_edits: int) -> Column:
+    """Whether letter counts allow so few edits: one edit changes two of them by one at most."""
+    apart = F.zip_with(a, b, lambda x, y: F.abs(x - y))
+    return F.aggregate(apart, F.lit(0), lambda total, x: total + x) <= 2 * max_edits
+
+
+def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS,
+                   crowd: int = CROWD) -> DataFrame:
     """(doc_id, line_no, first_doc_id, first_line_no, edits) of every line to remove.
 
     A line goes when an earlier one, by (doc_id, line_no), is equal to it or, from
@@ -87,6 +138,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     compared without outer white space; lines without a word stay. Null and empty texts
     have no lines; rows with a null doc_id come before all others. Rows that repeat a
     doc_id count as one document. Columns other than doc_id and text are ignored.
+    `crowd` changes how lines are looked up, not which are found.
     """
     lines = document_lines(docs)
     place, line, n = F.struct("doc_id", "line_no"), F.col("line"), F.col("n")
@@ -98,15 +150,29 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     firsts = written(marked.groupBy("id", "check").agg(F.min(place).alias("first")), "first-lines")
 
     # Candidates travel as line ids; two lines with one id are told apart by `check` below.
-    index = marked.select("id", F.explode("index").alias("key")).distinct()
-    probe = marked.select(F.col("id").alias("other"), F.explode("probe").alias("key")).distinct()
-    near_lengths = _lengths_near(F.col("id"), F.col("other"), max_edits)
-    pairs = written(index.join(probe, "key").filter((F.col("id") != F.col("other")) & near_lengths).select(
+    def keyed(df: DataFrame, keys: Column) -> DataFrame:
+        return df.select("id", F.explode(keys).alias("key"))
+
+    index, probe = keyed(marked, F.col("index")), keyed(marked, F.col("probe"))
+    may_match = _may_match(F.col("id"), F.col("other"), max_edits)
+    common = written(index.groupBy("key").count().filter(F.col("count") > crowd).select("key"), "common-keys")
+    pairs = written(index.join(common, "key", "left_anti").distinct().join(
+        probe.distinct().withColumnRenamed("id", "other"), "key").filter(may_match).select(
         "id", "other").distinct(), "line-pairs")
+    crowded = written(keyed(marked, F.concat("index", "probe")).join(common, "key", "left_semi")
+                      .select("id").distinct(), "crowded-lines")
 
-    wanted = pairs.select("id").union(pairs.select("other")).distinct()
-    texts = written(lines.filter(compared).select("id", "check", "line").join(wanted, "id", "left_semi")
+    wanted = pairs.select("id").union(pairs.select("other")).union(crowded).distinct()
+    texts = written(lines.filter(compared).select("id", "check", "line", "n").join(wanted, "id", "left_semi")
                     .dropDuplicates(["id", "check"]).join(firsts, ["id", "check"]), "candidate-lines")
+    rest = texts.join(crowded, "id", "left_semi").withColumn("letters", _letters(line))
+    found_by = _rest_keys(rest, F.array(n - n % WIDTH), max_edits)
+    looks_for = _rest_keys(rest, F.array(*_shorter_classes(n, max_edits)), max_edits, max(max_edits - 1, 0))
+    looks_for = looks_for.withColumnsRenamed({"id": "other", "letters": "other_letters"})
+    pairs = pairs.union(written(found_by.join(looks_for, "key").filter(
+        may_match & _letters_near(F.col("letters"), F.col("other_letters"), max_edits)).select(
+        "id", "other").distinct(), "crowded-pairs"))
+
     one, two = texts.alias("one"), texts.alias("two")
     near = pairs.join(one, F.col("one.id") == pairs["id"]).join(two, F.col("two.id") == F.col("other")).select(
         F.levenshtein("one.line", "two.line", max_edits).alias("edits"),
