@@ -163,8 +163,10 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
                       .select("id").distinct(), "crowded-lines")
 
     wanted = pairs.select("id").union(pairs.select("other")).union(crowded).distinct()
-    texts = written(lines.filter(compared).select("id", "check", "line", "n").join(wanted, "id", "left_semi")
-                    .dropDuplicates(["id", "check"]).join(firsts, ["id", "check"]), "candidate-lines")
+    # The text of a line comes from its first place alone, so that copies of a common line don't meet.
+    texts = written(lines.filter(compared).select("id", "check", place.alias("first"), "line", "n").join(
+        firsts.join(wanted, "id", "left_semi"), ["id", "check", "first"]).dropDuplicates(["id", "check"]),
+        "candidate-lines")
     rest = texts.join(crowded, "id", "left_semi").withColumn("letters", _letters(line))
     found_by = _rest_keys(rest, F.array(n - n % WIDTH), max_edits)
     looks_for = _rest_keys(rest, F.array(*_shorter_classes(n, max_edits)), max_edits, max(max_edits - 1, 0))
