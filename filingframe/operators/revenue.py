@@ -12,9 +12,9 @@ quarters, so repeated rows change the test and every listed annual concept at
 a gap yields its own derived row. ``"clean"`` keeps one value per quarter and
 derives one value per gap from the best annual concept.
 
-Everything runs per company over arrays whose length is the number of quarters
-in the company's span, so the work stays bounded however many numbers a filer
-reports.
+Gaps are filled per company over arrays whose length is the number of quarters
+in the company's span: rows are added up per quarter first, so the work stays
+bounded however many numbers a filer reports.
 """
 
 from __future__ import annotations
@@ -233,50 +233,46 @@ def _fold_company(cells: Column, mode: str) -> Column:
     return F.aggregate(cells, start, step, lambda acc: acc["out"])
 
 
-def company_revenue(reported: DataFrame, annual_rows: DataFrame) -> DataFrame:
-    """One row per company with reported revenue: its reported rows, annual rows and span.
+def company_quarters(reported: DataFrame, annual_rows: DataFrame) -> DataFrame:
+    """One row per company with reported revenue: its span, quarter cells and annual rows.
 
-    Reported and annual rows meet in a single grouping by company, bounded by
-    the quarters the company reports in, so the series is built without joins
-    and the reported rows are computed once.
+    A cell is the row count and strict sum of one reported quarter. Rows are added up
+    before they are gathered, so that a company's arrays grow with its quarters only,
+    however many rows it reports.
     """
-    rep = reported.select("cik", quarter_index("quarter_end").alias("qi"),
-                          F.struct("tag", "period", F.col("value").cast(AMOUNT).alias("value"))
-                          .alias("row"),
-                          F.lit(None).cast(ANNUAL_TYPE.elementType).alias("ann"))
+    cell_type = T.StructType([T.StructField("n", T.LongType()), T.StructField("s", AMOUNT)])
+    cells = (reported.groupBy("cik", quarter_index("quarter_end").alias("qi"))
+             .agg(F.count(F.lit(1)).alias("n"), strict_sum("value").cast(AMOUNT).alias("s"))
+             .select("cik", "qi", F.struct("n", "s").alias("cell"),
+                     F.lit(None).cast(ANNUAL_TYPE.elementType).alias("ann")))
     ann = annual_rows.select("cik", quarter_index("quarter_end").alias("qi"),
-                             F.lit(None).cast("struct<tag:string,period:int,value:decimal(38,4)>")
-                             .alias("row"),
+                             F.lit(None).cast(cell_type).alias("cell"),
                              F.struct("priority", "tag", "period", "value").alias("ann"))
-    is_rep = F.col("row").isNotNull()
-    return (rep.unionByName(ann).groupBy("cik")
-            .agg(F.min(F.when(is_rep, F.col("qi"))).alias("lo"),
-                 F.max(F.when(is_rep, F.col("qi"))).alias("hi"),
-                 F.collect_list(F.when(is_rep, F.struct("qi", "row"))).alias("rows"),
-                 F.collect_list(F.when(~is_rep, F.struct("qi", "ann"))).alias("anns"))
+    is_cell = F.col("cell").isNotNull()
+    return (cells.unionByName(ann).groupBy("cik")
+            .agg(F.min(F.when(is_cell, F.col("qi"))).alias("lo"),
+                 F.max(F.when(is_cell, F.col("qi"))).alias("hi"),
+                 F.map_from_entries(F.collect_list(F.when(is_cell, F.struct("qi", "cell"))))
+                 .alias("cells"),
+                 F.collect_list(F.when(~is_cell, F.struct("qi", "ann"))).alias("anns"))
             .filter(F.col("lo").isNotNull()))
 
 
-def _dense_cells(company: DataFrame) -> Column:
+def _dense_cells() -> Column:
     """The company's quarters from first to last reported, each with its row count,
     strict sum of values and annual candidates in priority order."""
-    zero = F.lit(0).cast(AMOUNT)
+    empty = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast(AMOUNT).alias("s"))
 
     def cell(q: Column) -> Column:
-        here = F.filter("rows", lambda r: r["qi"] == q)
-        strict = F.aggregate(here, zero, lambda acc, r: (acc + r["row"]["value"]).cast(AMOUNT))
+        here = F.coalesce(F.try_element_at("cells", q), empty)
         annual = F.array_sort(F.transform(F.filter("anns", lambda a: a["qi"] == q),
                                           lambda a: a["ann"]))
-        return F.struct(q.alias("qi"), F.size(here).cast("bigint").alias("n"),
-                        strict.alias("s"), annual.alias("annual"))
+        return F.struct(q.alias("qi"), here["n"].alias("n"), here["s"].alias("s"),
+                        annual.alias("annual"))
 
     return F.transform(F.sequence("lo", "hi"), cell)
 
 
-def _derived_rows(company: DataFrame, mode: str) -> Column:
-    return _fold_company(_dense_cells(company), mode)
-
-
 def derive_quarters(reported: DataFrame, annual_rows: DataFrame,
                     mode: str = "study") -> DataFrame:
     """Derived rows for the gaps between a company's reported quarters.
@@ -287,8 +283,8 @@ def derive_quarters(reported: DataFrame, annual_rows: DataFrame,
     the strict sum of those rows, NULL if any is NULL, negatives kept.
     """
     _check_mode(mode)
-    company = company_revenue(reported, annual_rows)
-    return (company.select("cik", F.explode(_derived_rows(company, mode)).alias("d"))
+    derived = _fold_company(_dense_cells(), mode)
+    return (company_quarters(reported, annual_rows).select("cik", F.explode(derived).alias("d"))
             .select("cik", quarter_from_index("d.qi").alias("quarter_end"),
                     F.col("d.tag").alias("tag"), F.col("d.period").alias("period"),
                     F.col("d.value").alias("value")))
@@ -299,14 +295,7 @@ def revenue_series(quarterly: DataFrame, annual: DataFrame, mode: str = "study",
     """Reported and derived quarterly revenue of every company in the facts."""
     _check_mode(mode)
     reported = preferred_revenue_rows(quarterly, mode, tags)
-    company = company_revenue(reported, annual_revenue_rows(annual, mode, tags))
-    rows = F.transform("rows", lambda r: F.struct(
-        r["qi"].alias("qi"), r["row"]["tag"].alias("tag"), r["row"]["period"].alias("period"),
-        r["row"]["value"].alias("value"), F.lit(False).alias("is_derived")))
-    derived = F.transform(_derived_rows(company, mode), lambda d: F.struct(
-        d["qi"].alias("qi"), d["tag"].alias("tag"), d["period"].alias("period"),
-        d["value"].alias("value"), F.lit(True).alias("is_derived")))
-    return (company.select("cik", F.explode(F.concat(rows, derived)).alias("r"))
-            .select("cik", quarter_from_index("r.qi").alias("quarter_end"),
-                    F.col("r.tag").alias("tag"), F.col("r.period").alias("period"),
-                    F.col("r.value").alias("value"), F.col("r.is_derived").alias("is_derived")))
+    derived = derive_quarters(reported, annual_revenue_rows(annual, mode, tags), mode)
+    kept = reported.withColumn("value", F.col("value").cast(AMOUNT))
+    return (kept.withColumn("is_derived", F.lit(False)).select(*SERIES_COLUMNS)
+            .unionByName(derived.withColumn("is_derived", F.lit(True)).select(*SERIES_COLUMNS)))

@@ -157,3 +157,16 @@ def test_clean_derived_quarter_completes_annual(spark):
     s = revenue.revenue_series(facts(spark, quarterly), facts(spark, annual), "clean")
     total = sum(r["value"] for r in s.filter(F.col("quarter_end") <= dt.date(2018, 12, 31)).collect())
     assert total == Decimal(100)
+
+
+def test_many_rows_of_one_quarter_become_one_cell(spark):
+    ties = [(1, 2, 1, "Revenues")] * 3000
+    reported = revenue.preferred_revenue_rows(facts(spark, PLAIN + ties), "study")
+    annual = revenue.annual_revenue_rows(facts(spark, [(1, 4, 100, "Revenues")]), "study")
+    company = revenue.company_quarters(reported, annual).select(
+        F.size("cells").alias("cells"), F.size("anns").alias("anns")).collect()
+    assert [tuple(r) for r in company] == [(4, 1)]
+    series = revenue.revenue_series(facts(spark, PLAIN + ties), facts(spark, [(1, 4, 100, "Revenues")]), "study")
+    assert series.count() == len(PLAIN) + len(ties)
+    # Over three rows come before the gap, which only the clean series fills.
+    assert derived_values(spark, PLAIN + ties, [(1, 4, 100, "Revenues")], "study") == []
