@@ -5,16 +5,18 @@ Several independent trees branch the documents by tokens that the path itself
 chooses: a node holds the documents that agree on all tokens along its path, and
 it has one or two children so that a pair at the similarity limit is expected to
 share about one child. Nodes small enough are compared exhaustively on the full
-sets; larger nodes branch on. Exact copies of a set take part once.
+sets; larger nodes branch on, unless their documents are so alike that branching does
+not part them: these are compared in blocks. Exact copies of a set take part once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingframe.llm.components import connected_components, written
@@ -118,28 +120,103 @@ def _children(members: DataFrame, similarity: float) -> DataFrame:
         branched, "node long, doc_id long")
 
 
-def small_nodes(sketches: DataFrame, similarity: float, node_size: int) -> DataFrame:
-    """(node, doc_id) of all nodes of 2 to `node_size` documents, branching larger ones on."""
+def _tight(members: DataFrame, large: DataFrame, marks: DataFrame, similarity: float) -> DataFrame:
+    """Those of the large nodes that branching does not make smaller for its cost.
+
+    A level of branching changes the number of pairs to compare by the documents' mean
+    similarity over the limit. The mean is taken to the node's first document; a first
+    document unlike the others soon parts from them. Documents with equal signatures
+    never part and have a mean of 1.
+    """
+    firsts = large.join(marks.select(F.col("doc_id").alias("low"), F.col("signature").alias("first")), "low")
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                one, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, SIGNATURE)
+                              for i in (1, 2))
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((one == other).mean(axis=1))],
+                                                 ["node", "same"])
+
+    same = members.join(firsts.select("node", "first"), "node").join(marks, "doc_id").select(
+        "node", "signature", "first").mapInArrow(compared, "node long, same double")
+    return large.join(same.groupBy("node").agg(F.avg("same").alias("same")), "node").filter(
+        F.col("same") >= similarity).drop("same")
+
+
+def small_nodes(sketches: DataFrame, similarity: float, node_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """Members of the nodes of 2 to `node_size` documents, and of larger ones that do not split.
+
+    The first are (node, doc_id), the second (node, n, doc_id) with the node's size n, or
+    None if every node is small. All other nodes branch on.
+    """
     marks = sketches.select("doc_id", "signature")
     members = sketches.select(F.explode("nodes").alias("node"), "doc_id")
-    done = []
+    done, whole = [], []
     while True:
         sizes = members.groupBy("node").agg(
             F.count("*").alias("n"), F.min("doc_id").alias("low"),
             F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("content")).filter("n > 1")
         sizes = written(sizes, "nodes")
-        alike = sizes.filter(F.col("n") <= node_size).groupBy("n", "low", "content").agg(
-            F.min("node").alias("node"))
-        done.append(members.join(alike.select("node"), "node", "left_semi"))
-        large = sizes.filter(F.col("n") > node_size).select("node")
+        done.append(members.join(_unlike(sizes.filter(F.col("n") <= node_size)).select("node"), "node", "left_semi"))
+        large = sizes.filter(F.col("n") > node_size)
         if large.isEmpty():
             break
+        tight = written(_tight(members, large, marks, similarity), "tight-nodes")
+        whole.append(members.join(_unlike(tight), "node").select("node", "n", "doc_id"))
+        large = large.join(tight, "node", "left_anti").select("node")
         members = written(_children(members.join(large, "node", "left_semi").join(marks, "doc_id"),
                                     similarity), "members")
-    out = done[0]
-    for more in done[1:]:
-        out = out.union(more)
-    return out
+    return reduce(DataFrame.union, done), reduce(DataFrame.union, whole) if whole else None
+
+
+def _unlike(sizes: DataFrame) -> DataFrame:
+    """One (node, n) of all nodes with the same documents."""
+    return sizes.groupBy("n", "low", "content").agg(F.min("node").alias("node")).select("node", "n")
+
+
+def _blocks(n: Column, size: int) -> Column:
+    """Number of blocks of about half of `size` documents."""
+    return F.ceil(2 * n / size)
+
+
+def _block(count: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), count)
+
+
+def _numbers(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+
+def with_representatives(whole: DataFrame, node_size: int) -> DataFrame:
+    """(node, doc_id) of the blocks of large nodes, each with the same few documents of its node.
+
+    These link the blocks of a node to each other.
+    """
+    blocks = _blocks(F.col("n"), node_size)
+    chosen = whole.filter(F.pmod(F.xxhash64("doc_id", F.lit(1)), 4 * blocks) == 0)
+    return whole.select("node", "doc_id", _block(blocks).alias("block")).union(
+        chosen.select("node", "doc_id", _numbers(blocks))).distinct().select(
+        F.xxhash64("node", "block").alias("node"), "doc_id")
+
+
+def still_apart(whole: DataFrame, groups: DataFrame, node_size: int) -> DataFrame:
+    """(node, doc_id) of blocks that hold every pair of a large node not yet in one group.
+
+    The documents outside the node's most common group meet all of its documents.
+    """
+    placed = written(whole.join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+                     .withColumn("component", F.coalesce("component", "doc_id")), "placed")
+    common = placed.groupBy("node", "component").count().groupBy("node").agg(
+        F.max(F.struct("count", "component"))["component"].alias("common"), F.sum("count").alias("n"),
+        F.max("count").alias("most")).filter("n > most")
+    rest = _blocks(F.col("n") - F.col("most"), node_size)
+    placed = placed.drop("n").join(common, "node")
+    blocks = _blocks(F.col("n"), node_size)
+    return placed.select("node", "doc_id", _block(blocks).alias("block"), _numbers(rest).alias("other")).union(
+        placed.filter("component != common").select(
+            "node", "doc_id", _numbers(blocks), _block(rest))).distinct().select(
+        F.xxhash64("node", "block", "other").alias("node"), "doc_id")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
@@ -162,10 +239,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
         F.min("doc_id").alias("first_id"))
     one = written(sketches.join(first, "set_key").filter("doc_id = first_id")
                   .dropDuplicates(["doc_id"]).select("doc_id", "signature", "nodes"), "firsts")
-    nodes = written(small_nodes(one, similarity, node_size), "small-nodes")
-    texts = own.join(nodes.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    links = link_sets(nodes, texts, shingle, percent)
-    groups = connected_components(links, "a", "b")
+
+    def linked(nodes: DataFrame) -> DataFrame:
+        texts = own.join(nodes.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        return link_sets(nodes, texts, shingle, percent)
+
+    nodes, whole = small_nodes(one, similarity, node_size)
+    if whole is not None:
+        nodes = nodes.union(with_representatives(whole, node_size))
+    groups = connected_components(linked(written(nodes, "small-nodes")), "a", "b")
+    if whole is not None:
+        apart = written(still_apart(whole, groups, node_size), "still-apart")
+        if not apart.isEmpty():
+            groups = connected_components(linked(apart).union(groups.select("node", "component")), "a", "b")
     roots = first.join(groups, F.col("first_id") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id"))
     return sketches.select("doc_id", "n_shingles", "set_key").join(roots, "set_key", "left").select(
