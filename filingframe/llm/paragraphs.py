@@ -2,8 +2,8 @@
 
 A paragraph is a stretch of words that starts where the text itself says so: at a word
 pair chosen by hash. A passage copied into the middle of other text is thus divided as
-it is at its origin. Paragraphs that agree on a band of minwise shingles collide; a
-collision counts if the two are equal or their shingle sets are similar enough.
+it is at its origin. Equal paragraphs are found by their content. Of paragraphs that
+agree on a band of minwise shingles, all distinct ones are compared with each other.
 """
 
 from __future__ import annotations
@@ -21,16 +21,18 @@ from filingframe.llm.words import hash_words, mix, slices
 
 WORDS, SHINGLE, STARTS = 20, 5, 7
 ROWS = 2
+BLOCK = 512
 
 
-def bands(percent: int, passage_words: int = 50, recall: float = 0.98) -> int:
-    """Bands that find a passage with the recall wanted, at the similarity limit.
+def bands(percent: int, recall: float = 0.98) -> int:
+    """Bands in which a similar paragraph meets its like with the recall wanted.
 
-    A passage has several paragraphs, and each band of ROWS minwise shingles is another chance.
+    The least similar ones that count share a whole number of their shingles.
     """
-    paragraphs = max(1, (passage_words - WORDS) // STARTS)
-    miss = 1 - (percent / 100) ** ROWS
-    return max(1, math.ceil(math.log(1 - recall) / (paragraphs * math.log(miss))))
+    n = WORDS - SHINGLE + 1
+    shared = -(-2 * n * percent // (100 + percent))
+    miss = 1 - (shared / (2 * n - shared)) ** ROWS
+    return max(1, math.ceil(math.log(1 - recall) / math.log(miss))) if miss else 1
 
 
 def _window(values: np.ndarray, size: int) -> np.ndarray:
@@ -77,42 +79,103 @@ def _paragraphs(docs: DataFrame, n_bands: int) -> DataFrame:
             ids, texts = batch.column(0), batch.column(1).to_pylist()
             for a, b in slices(texts):
                 text, at, whole, keys = paragraph_keys(texts[a:b], n_bands)
-                for band in range(n_bands):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys[:, band]), ids.take(pa.array(text + a)), pa.array(at.astype(np.int32)),
-                         pa.array(whole)], ["key", "doc_id", "first_word", "content"])
+                ends = pa.array(np.arange(len(at) + 1, dtype=np.int32) * np.int32(n_bands))
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(text + a)), pa.array(at.astype(np.int32)), pa.array(whole),
+                     pa.ListArray.from_arrays(ends, pa.array(keys.ravel()))],
+                    ["doc_id", "first_word", "content", "keys"])
 
-    return docs.mapInArrow(listed, "key long, doc_id long, first_word int, content long")
+    return docs.mapInArrow(listed, "doc_id long, first_word int, content long, keys array<long>")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs of paragraphs whose shingle sets are similar enough."""
-    wanted = pairs.select("doc_id", "first_word").union(pairs.select("other_id", "other_word")).distinct()
-    places = wanted.groupBy("doc_id").agg(F.collect_list("first_word").alias("places"))
+def _sets(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """(content, doc_id, set) of the paragraphs at (content, doc_id, first_word), sets as packed hashes."""
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "content")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[list] = [[], [], []]
             for doc, text, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words = hash_words([text]).hashes.view(np.int64)
-                for at in own:
-                    out[0].append(doc)
-                    out[1].append(at)
-                    out[2].append(words[at:at + WORDS].tolist())
-            yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()),
-                                              pa.array(out[2], pa.list_(pa.int64()))],
-                                             ["doc_id", "first_word", "words"])
-
-    texts = docs.join(places, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "places").mapInArrow(
-        cut, "doc_id long, first_word int, words array<long>")
-    runs = F.transform(F.sequence(F.lit(1), F.lit(WORDS - SHINGLE + 1)),
-                       lambda i: F.xxhash64(F.slice("words", i, SHINGLE)))
-    sets = written(texts.select("doc_id", "first_word", F.array_distinct(runs).alias("set")), "paragraph-sets")
-    other = sets.select(F.col("doc_id").alias("other_id"), F.col("first_word").alias("other_word"),
-                        F.col("set").alias("other_set"))
-    both = F.size(F.array_intersect("set", "other_set"))
-    return pairs.join(sets, ["doc_id", "first_word"]).join(other, ["other_id", "other_word"]).filter(
-        100 * both >= percent * (F.size("set") + F.size("other_set") - both)).select(pairs.columns)
+                h = hash_words([text]).hashes
+                shingles = np.zeros(max(0, len(h) - SHINGLE + 1), np.uint64)
+                for i in range(SHINGLE):
+                    shingles = mix(shingles) + h[i:len(shingles) + i]
+                for place in own:
+                    at = place["first_word"]
+                    out[0].append(place["content"])
+                    out[1].append(doc)
+                    out[2].append(np.unique(shingles[at:at + WORDS - SHINGLE + 1]).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()),
+                                              pa.array(out[2], pa.binary())], ["content", "doc_id", "set"])
+
+    return docs.join(wanted, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "places").mapInArrow(
+        cut, "content long, doc_id long, set binary")
+
+
+def least_similar(ids: list[int], packed: list[bytes], percent: int) -> list[int]:
+    """For each set the smallest id of all sets similar enough to it, itself included."""
+    if len(ids) == 2:
+        one, other = (set(memoryview(p).cast("Q")) for p in packed)
+        both = len(one & other)
+        return [min(ids)] * 2 if 100 * both >= percent * (len(one) + len(other) - both) else ids
+    sets = [np.frombuffer(p, np.uint64) for p in packed]
+    sizes = np.array([len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    held = np.zeros((len(sets), int((times > 1).sum())), np.float32)
+    held[np.repeat(np.arange(len(sets)), sizes)[shared], (np.cumsum(times > 1) - 1)[column[shared]]] = 1
+    both = held @ held.T
+    near = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+    np.fill_diagonal(near, True)
+    own = np.array(ids)
+    return np.where(near, own[None, :], own.max()).min(axis=1).tolist()
+
+
+def similar_contents(rows: DataFrame, docs: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
+    """(content, other_id): smallest doc_id that holds a similar paragraph, if smaller than the content's own.
+
+    All distinct contents under a key are compared, in pairs of blocks of about `block`.
+    """
+    keyed = rows.select(F.explode("keys").alias("key"), "content", "doc_id", "first_word")
+    crowded = keyed.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high")).filter(
+        "low < high")
+    held = written(keyed.join(crowded.select("key"), "key").groupBy("key", "content").agg(
+        F.min(F.struct("doc_id", "first_word")).alias("first")).select("key", "content", "first.*"), "paragraph-keys")
+    sets = _sets(held.select("content", "doc_id", "first_word").distinct(), docs)
+    blocks = held.groupBy("key").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("content"), "blocks"), F.col("other")
+    nodes = held.select("key", "content").join(blocks, "key").withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        F.xxhash64("key", F.least(own, other), F.greatest(own, other)).alias("node"), "content")
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, inside, out = None, ([], [], []), ([], [])
+
+        def close() -> None:
+            if len(inside[0]) > 1:
+                for content, doc, least in zip(inside[0], inside[1], least_similar(inside[1], inside[2], percent), strict=True):
+                    if least < doc:
+                        out[0].append(content)
+                        out[1].append(least)
+
+        for batch in batches:
+            for key, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if key != node:
+                    close()
+                    node, inside = key, ([], [], [])
+                for values, value in zip(inside, row, strict=True):
+                    values.append(value)
+            yield _found(out)
+            out = ([], [])
+        close()
+        yield _found(out)
+
+    return nodes.join(sets, "content").select("node", "content", "doc_id", "set").repartition(
+        "node").sortWithinPartitions("node").mapInArrow(compared, "content long, other_id long")
+
+
+def _found(out: tuple[list[int], list[int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in out], ["content", "other_id"])
 
 
 def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -126,14 +189,12 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     own = docs.select(docs["doc_id"].cast("long"), docs["text"].cast("string")).filter("doc_id is not null")
     rows = written(_paragraphs(own, bands(percent)), "paragraphs")
-    firsts = rows.groupBy("key").agg(F.min(F.struct("doc_id", "first_word", "content")).alias("first"),
-                                     F.max("doc_id").alias("last")).filter("first.doc_id < last")
-    pairs = written(rows.join(firsts, "key").filter("doc_id > first.doc_id").select(
-        "doc_id", "first_word", F.col("first.doc_id").alias("other_id"),
-        F.col("first.first_word").alias("other_word"), (F.col("content") == F.col("first.content")).alias("equal")
-    ).distinct(), "paragraph-pairs")
-    found = written(pairs.filter("equal").union(_similar(pairs.filter("not equal"), own, percent)).groupBy(
-        "doc_id", "first_word").agg(F.min("other_id").alias("other_id")), "repeated-paragraphs")
+    equal = rows.groupBy("content").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last")).filter(
+        "other_id < last").drop("last")
+    least = written(equal.union(similar_contents(rows, own, percent)).groupBy("content").agg(
+        F.min("other_id").alias("other_id")), "repeated-contents")
+    found = written(rows.join(least, "content").filter("doc_id > other_id").groupBy("doc_id", "first_word").agg(
+        F.min("other_id").alias("other_id")), "repeated-paragraphs")
     groups = connected_components(found.select("doc_id", "other_id").distinct(), "doc_id", "other_id")
     order = Window.partitionBy("doc_id").orderBy("first_word")
     fresh = F.col("first_word") > F.coalesce(F.lag("first_word").over(order) + WORDS, F.lit(-1))
