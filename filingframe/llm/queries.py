@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filingframe.llm import (decontaminate, line_dedup, mixing, near_dedup, paragraphs, quality,
-                             token_counts, toxicity, warc)
+from filingframe.llm import (decontaminate, divergence, line_dedup, mixing, near_dedup, paragraphs, quality,
+                             token_counts, token_files, toxicity, warc)
 from filingframe.session import fresh_dir
 from filingframe.sources.tables import read_table
 
@@ -59,3 +59,16 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lines_to_remove(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of documents that repeat an earlier line, exactly or within two edits."""
     return line_dedup.repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and every source's most typical terms."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in token files, read back from them."""
+    path = fresh_dir(spark, "llm", "token-files")
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), path,
+                                  token_files.default_tokenizer_path(), end_id=1, by_word=True)
+    return token_files.read_token_files(spark, path)
