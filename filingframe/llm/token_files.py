@@ -24,6 +24,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ BLOCK = 1024
 PERCENTILES = (50, 75, 90, 95, 99, 100)
 RECORD_IDS = 1 << 20
 RECORDS_PER_FILE = 32
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 _MAGIC = b"PFR1"
 _HEAD = struct.Struct("<4s6Q")
 _BLOCK_HEAD = struct.Struct("<IBH")
@@ -134,6 +135,12 @@ class WordIds(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    """The words met so far by this worker process, which runs many tasks."""
+    return WordIds(tokenizer)
+
+
 def default_tokenizer_path() -> str:
     """The tokenizer with 49,000 ids in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -156,7 +163,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part = WordIds(tokenizer), TaskContext.get().partitionId()
+        words, part = word_ids(tokenizer), TaskContext.get().partitionId()
         doc_ids, texts, start, size = [], [], 0, 0
         record = lambda: pa.RecordBatch.from_arrays(
             [pa.array([pack_record(part, start, doc_ids, texts)], pa.binary())], ["value"])
