@@ -46,16 +46,16 @@ _BLOCK_HEAD = struct.Struct("<IBH")
 
 def pack_block(ids: np.ndarray) -> bytes:
     """A block of at most BLOCK ids."""
-    low = int(ids.min())
-    rest = ids.astype(np.int64) - low
+    low = ids.min()
+    rest = ids.astype("<u4") - low
     ranked = np.sort(rest)
     widths = {int(ranked[-(-len(rest) * p // 100) - 1]).bit_length() for p in PERCENTILES}
-    outside = lambda width: len(rest) - int(np.searchsorted(ranked, 1 << width))
+    outside = lambda width: len(rest) - int(np.searchsorted(ranked, (1 << width) - 1, "right"))
     width = min(widths, key=lambda w: w * len(rest) + 48 * outside(w))
-    bits = (rest[:, None] >> np.arange(width)) & 1
-    places = np.flatnonzero(rest >> width)
-    return b"".join([_BLOCK_HEAD.pack(low, width, len(places)), np.packbits(bits.astype(np.uint8), bitorder="little"),
-                     places.astype("<u2"), rest[places].astype("<u4")])
+    bits = np.unpackbits(rest.view(np.uint8), bitorder="little").reshape(-1, 32)[:, :width]
+    places = np.flatnonzero(rest > (1 << width) - 1)
+    return b"".join([_BLOCK_HEAD.pack(low, width, len(places)), np.packbits(bits, bitorder="little"),
+                     places.astype("<u2"), rest[places]])
 
 
 def unpack_block(data: memoryview, n: int) -> np.ndarray:
@@ -63,11 +63,12 @@ def unpack_block(data: memoryview, n: int) -> np.ndarray:
     low, width, outliers = _BLOCK_HEAD.unpack_from(data)
     at = _BLOCK_HEAD.size
     end = at + (n * width + 7) // 8
-    bits = np.unpackbits(np.frombuffer(data[at:end], np.uint8), count=n * width, bitorder="little")
-    rest = bits.reshape(n, width) @ (np.int64(1) << np.arange(width, dtype=np.int64))
+    bits = np.zeros((n, 32), np.uint8)
+    bits[:, :width] = np.unpackbits(np.frombuffer(data[at:end], np.uint8), count=n * width, bitorder="little").reshape(n, width)
+    rest = np.packbits(bits, bitorder="little").view("<u4")
     places = np.frombuffer(data, "<u2", outliers, end)
     rest[places] = np.frombuffer(data, "<u4", outliers, end + 2 * outliers)
-    return (rest + low).astype("<u4")
+    return rest + np.uint32(low)
 
 
 @dataclass(frozen=True)
@@ -118,7 +119,10 @@ def read_records(content: bytes) -> Iterator[Record]:
 
 
 class WordIds(dict):
-    """Ids of a word as bytes, taken from the tokenizer on first use."""
+    """Ids of a word as bytes, taken from the tokenizer on first use.
+
+    A full stop or comma after a letter is looked up apart, as more words are then known.
+    """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
@@ -130,10 +134,18 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        found = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        ids = self[word] = np.array(found, "<u4").tobytes()
+        if word[-1:] in b".," and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = self.whole(word)
+        self[word] = ids
         return ids
 
+    def whole(self, text: bytes) -> bytes:
+        """Ids of a text encoded in one piece."""
+        found = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
+        return np.array(found, "<u4").tobytes()
+
 
 @lru_cache(maxsize=1)
 def word_ids(tokenizer: str) -> WordIds:
@@ -153,8 +165,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     Each document ends with `end_id`, so an empty or null text has that id only. Null ids
     come first, and documents that share an id are ordered by a hash of their text. Other
     columns are ignored. With `by_word` each task encodes a repeated word once; that suits
-    tokenizers that drop white space, whose words don't depend on their neighbours. A record
-    is closed once it holds `record_ids` ids.
+    tokenizers that drop white space and part letters from the marks after them. A record is
+    closed once it holds `record_ids` ids.
 
     The files go through Spark's text writer and so to any store it can write to.
     """
@@ -170,7 +182,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         for batch in batches:
             for doc_id, text in zip(*batch.columns[:2], strict=True):
                 text = text.as_py()
-                ids = b"".join(map(words.__getitem__, text.split() if by_word else [text])) + end
+                ids = (b"".join(map(words.__getitem__, text.split())) if by_word else words.whole(text)) + end
                 doc_ids.append(doc_id.as_py())
                 texts.append(ids)
                 size += len(ids) // 4
