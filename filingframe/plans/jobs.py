@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from filingframe.functions.dates import parse_compact_date, quarter_end
 from filingframe.operators import (
     approx,
+    concepts,
     explore,
     facts,
     filings,
+    history,
     membership,
     prices,
     quality,
+    quarters,
     revenue,
     statements,
     synonyms,
@@ -213,6 +216,28 @@ def balance_sheet_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.balance_sheet_snapshot(t.num, t.sub)
 
 
+def fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that a current fact had over time, with when it was known."""
+    t = _t(spark, tables_dir)
+    return history.fact_history(history.dated_facts(t.num, t.sub))
+
+
+def single_quarter_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-quarter values of every concept, differenced from longer spans where not reported."""
+    t = _t(spark, tables_dir)
+    return quarters.single_quarter_values(quarters.money_amounts(t.num, t.sub))
+
+
+def company_quarter_panel(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the panel of revenue, income, cash flows and balance sheet per company and quarter."""
+    t = _t(spark, tables_dir)
+    flows = quarters.money_amounts(t.num, t.sub).filter(
+        F.col("tag").isin(*(tag for tags in quarters.FLOWS.values() for tag in tags)))
+    panel = quarters.company_quarter_panel(_clean_series(t), quarters.single_quarter_values(flows),
+                                           trends.balance_sheet_snapshot(t.num, t.sub))
+    return save_table(panel, "company_quarter_panel", out_dir)
+
+
 # ---- revenue series ------------------------------------------------------------
 
 def preferred_revenue_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,6 +416,13 @@ def index_revenue_totals_clean(spark: SparkSession, tables_dir: str) -> DataFram
     return membership.index_total(_clean_series(t), t.roster, spark, "clean")
 
 
+def index_revenue_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean index revenue totals as they looked after each delivery batch."""
+    t = _members(spark, tables_dir)
+    by_batch = history.revenue_by_batch(history.dated_facts(t.num, t.sub))
+    return history.index_vintages(history.revenue_vintages(by_batch), t.roster, _t(spark, tables_dir).sub)
+
+
 def index_net_income_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per quarter end, net income over the index members at that date."""
     t = _members(spark, tables_dir)
@@ -464,6 +496,11 @@ def revenue_tag_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.search_tags(_t(spark, tables_dir).tag, "Revenue", ("gaap", "2018"))
 
 
+def filer_concept_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The standard concept closest to each filer's own concept, by the words of their labels."""
+    return concepts.filer_concept_matches(_t(spark, tables_dir).tag)
+
+
 def custom_tag_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per filing, the share of numbers using the filer's own concepts."""
     return explore.custom_tag_share(_t(spark, tables_dir).num)
