@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from filingframe.functions.dates import parse_compact_date, quarter_end
 from filingframe.operators import (
     approx,
+    calendar_revenue,
     concepts,
     explore,
     facts,
@@ -29,6 +30,7 @@ from filingframe.operators import (
     quarters,
     revenue,
     statements,
+    subtotals,
     synonyms,
     trends,
 )
@@ -423,6 +425,14 @@ def index_revenue_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.index_vintages(history.revenue_vintages(by_batch), t.roster, _t(spark, tables_dir).sub)
 
 
+def calendar_index_revenue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save every company's revenue per true calendar quarter and total it over the index members."""
+    t = _t(spark, tables_dir)
+    series = calendar_revenue.dated_revenue(_current_quarterly(t), _current_annual(t))
+    per_company = save_table(calendar_revenue.calendar_revenue(series), "calendar_revenue", out_dir)
+    return calendar_revenue.calendar_index_revenue(per_company, t.roster)
+
+
 def index_net_income_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per quarter end, net income over the index members at that date."""
     t = _members(spark, tables_dir)
@@ -478,6 +488,13 @@ def member_revenue_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statements.member_lines(t.roster, t.sub, t.pre, "revenue")
 
 
+def statement_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that add up to a total by the company's own rules, with the difference where they don't."""
+    t = _t(spark, tables_dir)
+    columns = save_and_reload(subtotals.statement_columns(t.pre, t.num, t.sub), fresh_dir(spark, "statement_columns"))
+    return subtotals.statement_subtotals(columns)
+
+
 def statement_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and filings per delivery batch and statement type."""
     t = _t(spark, tables_dir)
