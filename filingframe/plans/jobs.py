@@ -29,6 +29,7 @@ from filingframe.operators import (
     quality,
     quarters,
     revenue,
+    scale_errors,
     statements,
     subtotals,
     synonyms,
@@ -286,6 +287,14 @@ def revenue_series_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clean_series(_t(spark, tables_dir))
 
 
+def revenue_scale_errors(num: DataFrame, sub: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Revenue filed in the wrong unit; saves the series rebuilt from corrected values."""
+    judged = save_and_reload(scale_errors.with_powers(scale_errors.revenue_amounts(
+        facts.quarterly_facts(num, sub), facts.annual_facts(num, sub))), fresh_dir(num.sparkSession, "judged_revenue"))
+    save_table(scale_errors.corrected_series(judged), "corrected_revenue_series", out_dir)
+    return scale_errors.scale_errors(judged)
+
+
 def trailing_three_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and strict sum over the three quarters before each quarter of the span."""
     rows = revenue.preferred_revenue_rows(_current_quarterly(_t(spark, tables_dir)))

@@ -14,7 +14,8 @@ from filingframe.operators import facts, membership, revenue
 from filingframe.plans.upsert import CurrentFactsStore
 from filingframe.sources.tables import Tables
 from filingframe.streaming import current_facts, distinct_facts, filing_counts, index_totals
-from filingframe.streaming import restatements
+from filingframe.streaming import overdue, restatements
+from tests import fixtures
 from tests.conftest import data_root
 
 
@@ -173,3 +174,24 @@ def test_split_and_sibling_filings_are_no_restatements(spark, scratch):
     got = [(r["previous_values"], r["adsh"], r["new_values"])
            for r in spark.read.parquet(f"{scratch}/out").collect()]
     assert got == [("7.0000;10.0000;11.0000", "b5", "8.0000")]
+
+
+def test_overdue_reports_are_alerted_once_across_restarts(spark, scratch):
+    """Company 1 falls silent, 2 reports in time on the last day, 3 a day late; 9 only shows that time passes."""
+    day = lambda text: dt.datetime.fromisoformat(text)
+    landings = [
+        [("a", 1, "CO", "10-Q", 20180331, "Q1", day("2018-05-01"), "2018q2"), ("b", 2, "CO", "10-Q", 20180331, "Q1", day("2018-05-02"), "2018q2"),
+         ("c", 3, "CO", "10-Q", 20180331, "Q1", day("2018-05-03"), "2018q2"), ("c2", 3, "CO", "10-Q", 20180331, "Q1", day("2018-05-03"), "2018q2")],
+        [("d", 2, "CO", "10-Q", 20180630, "Q2", day("2018-10-28T23:59:59"), "2018q4"), ("e", 3, "CO", "10-Q", 20180630, "Q2", day("2018-10-29"), "2018q4"),
+         ("f", 9, "CO", "8-K", None, None, day("2018-10-30"), "2018q4")],
+        [("g", 9, "CO", "8-K", None, None, day("2019-01-28T23:00:00"), "2019q1")],
+        [("h", 9, "CO", "8-K", None, None, day("2019-01-29T01:00:00"), "2019q1")]]
+    seen = []
+    for rows_now in landings:
+        spark.createDataFrame(rows_now, fixtures.SUB).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        overdue.start_overdue_alerts(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+        seen.append({(r.cik, str(r.quarter_end), str(r.due_date)): n for r, n in
+                     Counter(spark.read.parquet(f"{scratch}/out").collect()).items()})
+    second = {(c, "2018-06-30", "2018-10-28"): 1 for c in (1, 3)}
+    third = {(c, "2018-09-30", "2019-01-28"): 1 for c in (2, 3)}
+    assert seen == [{}, second, second, second | third]
