@@ -152,9 +152,12 @@ def find_entities(sub: DataFrame, text: str) -> DataFrame:
     return sub.filter(F.col("name").contains(text)).select("cik").distinct()
 
 
-def entity_metric(facts: DataFrame, ciks: DataFrame, tags: Sequence[str]) -> DataFrame:
-    """A company's rows for the given concepts, all tags kept with no preference."""
-    return filter_entity_tags(facts, ciks, tags)
+def entity_metric(num: DataFrame, sub: DataFrame, ciks: DataFrame, tags: Sequence[str]) -> DataFrame:
+    """Companies' current quarterly facts of the given concepts, all tags kept with no preference.
+
+    Only the companies' own filings and the given concepts are joined and ranked.
+    """
+    return quarterly_facts(filter_entity_tags(num, tags=tags), filter_entity_tags(sub, ciks))
 
 
 def restatement_ties(latest: DataFrame) -> DataFrame:

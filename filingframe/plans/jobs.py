@@ -59,8 +59,19 @@ def _latest_quarterly_rows(t: Tables) -> DataFrame:
     return facts.latest_version(facts.quarterly_candidates(t.num, t.sub))
 
 
+def _revenue_facts(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Current quarterly and annual facts of the revenue concepts, from one pass over the numbers.
+
+    The few rows of these concepts are written once, as a series uses them several times.
+    """
+    rows = history.dated_facts(t.num.filter(F.col("tag").isin(*revenue.REVENUE_TAGS)), t.sub)
+    latest = facts.latest_version(rows, (*facts.FACT_KEY, "qtrs")).select(*facts.FACT_COLUMNS, "qtrs")
+    saved = save_and_reload(latest, fresh_dir(t.spark, "revenue_facts"))
+    return saved.filter("qtrs = 1").drop("qtrs"), saved.filter("qtrs = 4").drop("qtrs")
+
+
 def _clean_series(t: Tables) -> DataFrame:
-    return revenue.revenue_series(_current_quarterly(t), _current_annual(t), "clean")
+    return revenue.revenue_series(*_revenue_facts(t), "clean")
 
 
 class _Members(Tables):
@@ -195,7 +206,7 @@ def company_net_income(spark: SparkSession, tables_dir: str,
     """Latest quarterly net income of the smallest company id whose name holds ``text``."""
     t = _t(spark, tables_dir)
     company = facts.find_entities(t.sub, text).agg(F.min("cik").alias("cik"))
-    return (facts.entity_metric(_current_quarterly(t), company, ("NetIncomeLoss", "ProfitLoss"))
+    return (facts.entity_metric(t.num, t.sub, company, ("NetIncomeLoss", "ProfitLoss"))
             .select("tag", "ddate", "period", "value"))
 
 
@@ -261,8 +272,9 @@ def missing_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _derived(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    reported = revenue.preferred_revenue_rows(_current_quarterly(t), mode)
-    annual = revenue.annual_revenue_rows(_current_annual(t), mode)
+    quarterly, annual = _revenue_facts(t)
+    reported = revenue.preferred_revenue_rows(quarterly, mode)
+    annual = revenue.annual_revenue_rows(annual, mode)
     return revenue.derive_quarters(reported, annual, mode)
 
 
@@ -279,7 +291,7 @@ def derived_quarters_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reported and derived revenue of every company, counted by rows."""
     t = _t(spark, tables_dir)
-    return revenue.revenue_series(_current_quarterly(t), _current_annual(t), "study")
+    return revenue.revenue_series(*_revenue_facts(t), "study")
 
 
 def revenue_series_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -417,7 +429,7 @@ def point_in_time_member_facts(spark: SparkSession, tables_dir: str) -> DataFram
 def index_revenue_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per quarter end, revenue over index members in the study's counting."""
     t = _members(spark, tables_dir)
-    series = membership.member_revenue_series(_current_quarterly(t), _current_annual(t), t.roster)
+    series = membership.member_revenue_series(*_revenue_facts(t), t.roster)
     return membership.index_total(series, t.roster, spark, "study")
 
 
@@ -437,7 +449,7 @@ def index_revenue_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def calendar_index_revenue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save every company's revenue per true calendar quarter and total it over the index members."""
     t = _t(spark, tables_dir)
-    series = calendar_revenue.dated_revenue(_current_quarterly(t), _current_annual(t))
+    series = calendar_revenue.dated_revenue(*_revenue_facts(t))
     per_company = save_table(calendar_revenue.calendar_revenue(series), "calendar_revenue", out_dir)
     return calendar_revenue.calendar_index_revenue(per_company, t.roster)
 
@@ -555,10 +567,14 @@ def duplicate_fact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_facts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save accepted and quarantined numbers; return the quarantine with reasons."""
+    """Save the checked numbers as the table `validated_facts`; return the quarantine with reasons.
+
+    Accepted and quarantined rows are written in one pass to a folder each, so that readers
+    of either never touch the other.
+    """
     t = _t(spark, tables_dir)
     checked = quality.validate_facts(t.num, t.sub).withColumn("accepted", F.col("reason").isNull())
-    saved = save_and_reload(checked, out_dir or fresh_dir(spark, "validated"), partition_by=["accepted"])
+    saved = save_table(checked, "validated_facts", out_dir, ["accepted"])
     return saved.filter(~F.col("accepted")).drop("accepted")
 
 
@@ -620,7 +636,7 @@ def index_revenue_report(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """The whole index study: saved current facts, member series and quarterly totals."""
     t = _t(spark, tables_dir)
-    return report.index_revenue_report(spark, t.num, t.sub, t.roster, out_dir or fresh_dir(spark, "index_revenue_report"))
+    return report.index_revenue_report(spark, t.num, t.sub, t.roster, out_dir)
 
 
 def revenue_tag_synonyms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The index revenue report, end to end, from raw filings and the roster.
 
-Each stage is saved and the next stage reads the saved table, so a rerun
-overwrites the same tables with the same rows and a lost executor costs at
-most the current stage.
+Each stage is saved as a named table and the next stage reads the saved table. A rerun saves
+a new version of each, which then counts, so nothing is appended and a lost executor
+costs at most the current stage.
 """
 
 from __future__ import annotations
@@ -12,19 +12,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from filingframe.operators import facts, membership
-from filingframe.sources.tables import save_and_reload
+from filingframe.plans.saved import save_table
 
 
 def index_revenue_report(spark: SparkSession, num: DataFrame, sub: DataFrame,
-                         roster: DataFrame, out_dir: str,
+                         roster: DataFrame, root: str | None = None,
                          start: dt.date = membership.ANALYSIS_START,
                          end: dt.date = membership.ANALYSIS_END) -> DataFrame:
     """Save current facts, the parsed roster and the members' revenue series; return the totals."""
-    out = out_dir.rstrip("/")
-    quarterly = save_and_reload(facts.quarterly_facts(num, sub), f"{out}/quarterly_facts")
-    annual = save_and_reload(facts.annual_facts(num, sub), f"{out}/annual_facts")
-    parsed = save_and_reload(membership.parse_roster(roster), f"{out}/roster")
-    series = save_and_reload(membership.member_revenue_series(quarterly, annual, parsed),
-                             f"{out}/member_revenue_series")
+    quarterly = save_table(facts.quarterly_facts(num, sub), "quarterly_facts", root)
+    annual = save_table(facts.annual_facts(num, sub), "annual_facts", root)
+    parsed = save_table(membership.parse_roster(roster), "parsed_roster", root)
+    series = save_table(membership.member_revenue_series(quarterly, annual, parsed), "member_revenue_series", root)
     totals = membership.index_total(series, parsed, spark, "study", start, end)
-    return save_and_reload(totals, f"{out}/index_revenue_totals")
+    return save_table(totals, "index_revenue_totals", root)

@@ -7,6 +7,7 @@ Every save adds a committed version, so results read earlier stay readable.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,11 +20,11 @@ def named_table(spark: SparkSession, name: str, root: str | None = None) -> Vers
     return VersionedTable(spark, f"{folder.rstrip('/')}/{name}")
 
 
-def save_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+def save_table(df: DataFrame, name: str, root: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Save a new version of the named table and return it as saved."""
     table = named_table(df.sparkSession, name, root)
     token = uuid.uuid4().hex
-    table.commit(token, lambda _: df)
+    table.commit(token, lambda _: df, partition_by)
     return df.sparkSession.read.parquet(table.path_of(token))
 
 

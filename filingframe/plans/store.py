@@ -12,7 +12,7 @@ any point loses nothing and doubles nothing.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,7 +58,8 @@ class VersionedTable:
             return self.spark.createDataFrame([], empty_schema)
         return self.spark.read.parquet(path)
 
-    def commit(self, token: str, build: Callable[[DataFrame | None], DataFrame]) -> bool:
+    def commit(self, token: str, build: Callable[[DataFrame | None], DataFrame],
+               partition_by: Sequence[str] = ()) -> bool:
         """Write the version ``build(latest)`` for ``token``; False if it was already committed."""
         if not re.fullmatch(r"[A-Za-z0-9._-]+", token):
             raise ValueError(f"token must be a plain file-name word, not {token!r}")
@@ -67,5 +68,5 @@ class VersionedTable:
             return False
         number = versions[-1][0] + 1 if versions else 1
         base = self.spark.read.parquet(versions[-1][2]) if versions else None
-        build(base).write.mode("overwrite").parquet(f"{self.root}/v={number:09d}_tok={token}")
+        build(base).write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.root}/v={number:09d}_tok={token}")
         return True

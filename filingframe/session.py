@@ -61,6 +61,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it, through the Hadoop file system."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(jpath).close()
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder, through the Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -71,4 +77,4 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
-__all__ = ["checkpoint_root", "stream_token", "work_dir", "fresh_dir", "path_exists", "list_dir"]
+__all__ = ["checkpoint_root", "stream_token", "work_dir", "fresh_dir", "path_exists", "create_marker", "list_dir"]

@@ -1,8 +1,9 @@
 """Append newly landed quarterly batches to the raw tables exactly once.
 
 Each raw table's landings arrive as Parquet folders
-``<landing_root>/<table>/landing=<sequence>_<batch>/``. The raw tables are partitioned by
-``batch``. Loading overwrites exactly the loaded batches' partitions
+``<landing_root>/<table>/landing=<sequence>_<batch>/``. Whoever delivers a landing marks it as
+complete once all its tables are there; until then it waits, so no table is loaded in
+part. A table without rows needs no folder. The raw tables are partitioned by ``batch``. Loading overwrites exactly the loaded batches' partitions
 (dynamic partition overwrite), so a retry after a stop replaces a partial
 write instead of adding to it, and batches are recorded in a ledger only
 after all their tables are written. A batch already in the ledger is skipped,
@@ -19,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filingframe.session import list_dir, path_exists
+from filingframe.session import create_marker, list_dir, path_exists
 
 LANDING = re.compile(r"^landing=(\d+)_(\d{4}q[1-4])$")
+COMPLETE = "_complete"
 TABLES = ("sub", "num", "pre", "tag")
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch", T.StringType()),
@@ -30,10 +32,15 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
+def mark_complete(spark: SparkSession, landing_root: str, name: str) -> None:
+    """Declare the landing ``<sequence>_<batch>`` complete; the last step of a delivery."""
+    create_marker(spark, f"{landing_root.rstrip('/')}/{COMPLETE}/landing={name}")
+
+
 def landings(spark: SparkSession, landing_root: str) -> list[tuple[int, str, str]]:
-    """Landed folders as (sequence, batch, name), in arrival order."""
+    """Complete landings as (sequence, batch, folder name), in arrival order."""
     found = []
-    for name in list_dir(spark, f"{landing_root.rstrip('/')}/sub"):
+    for name in list_dir(spark, f"{landing_root.rstrip('/')}/{COMPLETE}"):
         m = LANDING.match(name)
         if m:
             found.append((int(m.group(1)), m.group(2), name))
@@ -71,7 +78,9 @@ def load_new_batches(spark: SparkSession, landing_root: str, raw_root: str,
         return []
     land = landing_root.rstrip("/")
     for t in tables:
-        paths = [f"{land}/{t}/{name}" for _, name in pending]
+        paths = [p for _, name in pending if path_exists(spark, p := f"{land}/{t}/{name}")]
+        if not paths:
+            continue
         df = spark.read.parquet(*paths)
         if "batch" not in df.columns:
             df = df.withColumn("batch", F.regexp_extract(

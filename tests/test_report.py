@@ -6,14 +6,15 @@ import os
 from collections import Counter
 
 from filingframe.plans import jobs
+from filingframe.plans.saved import open_table
 from tests.conftest import data_root
 
-STAGES = ("quarterly_facts", "annual_facts", "roster", "member_revenue_series",
+STAGES = ("quarterly_facts", "annual_facts", "parsed_roster", "member_revenue_series",
           "index_revenue_totals")
 
 
 def snapshot(spark, out):
-    return {s: Counter(tuple(r) for r in spark.read.parquet(f"{out}/{s}").collect())
+    return {s: Counter(tuple(r) for r in open_table(spark, s, out).collect())
             for s in STAGES}
 
 

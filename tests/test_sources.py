@@ -119,6 +119,7 @@ def test_incremental_load_is_exactly_once(spark, scratch):
     for name, df in deliveries:
         df.write.parquet(f"{land}/num/landing={name}")
         spark.createDataFrame(SUB_ROWS, SUB).write.parquet(f"{land}/sub/landing={name}")
+        incremental.mark_complete(spark, land, name)
     # A stopped run left part of batch 2012q2 behind without recording it.
     num.write.mode("overwrite").parquet(f"{raw}/num/batch=2012q2")
     assert incremental.load_new_batches(spark, land, raw, ("sub", "num")) == ["2012q1", "2012q2"]
@@ -126,3 +127,23 @@ def test_incremental_load_is_exactly_once(spark, scratch):
     counts = {(r["table_name"], r["batch"]): r["rows"]
               for r in incremental.batch_counts(spark, raw, ("sub", "num")).collect()}
     assert counts[("num", "2012q1")] == 2 and counts[("num", "2012q2")] == 3
+
+
+def test_a_landing_waits_until_it_is_complete(spark, scratch):
+    """The numbers of the second quarter are still arriving at first; the third has none at all."""
+    land, raw = f"{scratch}/landing", f"{scratch}/raw"
+    num, sub = spark.createDataFrame(NUM_ROWS, NUM), spark.createDataFrame(SUB_ROWS, SUB)
+    load = lambda: incremental.load_new_batches(spark, land, raw, ("sub", "num"))
+    for name in ("0001_2012q1", "0002_2012q2", "0003_2012q3"):
+        sub.write.parquet(f"{land}/sub/landing={name}")
+    for name in ("0001_2012q1", "0002_2012q2"):
+        num.limit(1).write.parquet(f"{land}/num/landing={name}")
+    incremental.mark_complete(spark, land, "0001_2012q1")
+    incremental.mark_complete(spark, land, "0003_2012q3")
+    assert load() == ["2012q1", "2012q3"]
+    num.write.mode("append").parquet(f"{land}/num/landing=0002_2012q2")
+    incremental.mark_complete(spark, land, "0002_2012q2")
+    assert load() == ["2012q2"] and load() == []
+    counts = {(r["table_name"], r["batch"]): r["rows"]
+              for r in incremental.batch_counts(spark, raw, ("sub", "num")).collect()}
+    assert {b: n for (t, b), n in counts.items() if t == "num"} == {"2012q1": 1, "2012q2": 4}

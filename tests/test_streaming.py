@@ -195,3 +195,14 @@ def test_overdue_reports_are_alerted_once_across_restarts(spark, scratch):
     second = {(c, "2018-06-30", "2018-10-28"): 1 for c in (1, 3)}
     third = {(c, "2018-09-30", "2019-01-28"): 1 for c in (2, 3)}
     assert seen == [{}, second, second, second | third]
+
+
+def test_a_value_that_returns_is_a_restatement_again(spark, scratch):
+    """A made-up number of 10, amended to 11 and then back to 10."""
+    fixtures_sub = [(f"r{i}", 1, form, 20180331, "Q1", i) for i, form in enumerate(("10-Q", "10-Q/A", "10-Q/A"))]
+    for name, value in (("r0", 10), ("r1", 11), ("r2", 10)):
+        fixtures.numbers(spark, [(name, "Revenues", 20180331, 1, value)]).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    restatements.start_restatement_alerts(spark, f"{scratch}/in", fixtures.filings(spark, fixtures_sub), f"{scratch}/out",
+                                          f"{scratch}/ck").awaitTermination()
+    assert sorted((r.adsh, r.previous_values, r.new_values) for r in spark.read.parquet(f"{scratch}/out").collect()) == [
+        ("r1", "10.0000", "11.0000"), ("r2", "11.0000", "10.0000")]
