@@ -1,142 +1,90 @@
 """Learn which reported concepts serve as revenue where no listed revenue concept is used.
 
-Some filers report none of the listed revenue concepts, yet their statements
-carry the pieces revenue is made of (for instance gross profit and the cost
-of revenue). The learner fits revenue as a linear combination of the concepts
-those filers do report, on the companies that report both revenue and those
-concepts, and returns the concepts that carry revenue with their weights.
-
-The fit is least squares on relative error through the normal equations:
-one Spark aggregation produces the sums of products over all training rows,
-and only the small K-by-K system (K concepts) is solved on the driver.
+Some filers report none of the listed revenue concepts, yet their statements carry revenue
+under another name, or the parts it is made of, such as gross profit and the cost of revenue.
+Companies that report both show which: on their dates one concept, or two added up, equals
+the reported revenue to the cent. What holds there for most dates is a rule, and rules
+apply to the companies that report its concepts but no revenue.
+
+Every money concept takes part, however few companies use it. Matching parts are found by
+joining on the missing amount, so pairs that don't add up are never formed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingframe.operators.facts import first_per_key
 from filingframe.operators.revenue import REVENUE_TAGS, preferred_revenue_rows
+from filingframe.session import fresh_dir
+from filingframe.sources.tables import save_and_reload
 
 KEY = ("cik", "ddate")
 
 
-def concept_matrix(quarterly: DataFrame, concepts: Sequence[str]) -> DataFrame:
-    """One row per company and date with each concept's value as a double column."""
-    one = first_per_key(quarterly.filter(F.col("tag").isin(list(concepts))),
-                        ("cik", "tag", "ddate"), [F.col("value").desc_nulls_last()])
-    wide = one.groupBy(*KEY).pivot("tag", list(concepts)).agg(F.first("value"))
-    return wide.select(*KEY, *[F.col(f"`{c}`").cast("double").alias(c) for c in concepts])
+def money_values(quarterly: DataFrame, num: DataFrame, unit: str = "USD",
+                 tags: Sequence[str] = REVENUE_TAGS) -> DataFrame:
+    """One value per company, date and money concept outside the listed revenue concepts.
 
-
-def unlabelled_facts(quarterly: DataFrame, tags: Sequence[str] = REVENUE_TAGS) -> DataFrame:
-    """Facts of companies that report none of the listed revenue concepts."""
-    listed = quarterly.filter(F.col("tag").isin(list(tags))).select("cik").distinct()
-    return quarterly.join(listed, "cik", "left_anti")
+    Zeros are left out, as they add up with anything.
+    """
+    money = num.filter(F.col("uom") == unit).select("tag").distinct()
+    return (quarterly.filter((F.col("value") != 0) & ~F.col("tag").isin(*tags)).join(money, "tag", "left_semi")
+            .groupBy(*KEY, "tag").agg(F.max("value").alias("value")))
 
 
-def candidate_concepts(unlabelled: DataFrame, min_coverage: float = 0.5) -> list[str]:
-    """Concepts present on at least ``min_coverage`` of the unlabelled companies' dates."""
-    keys = unlabelled.select(*KEY).distinct().count()
-    if keys == 0:
-        return []
-    cover = (unlabelled.filter(F.col("value").isNotNull()).select("tag", *KEY).distinct()
-             .groupBy("tag").agg((F.count(F.lit(1)) / F.lit(keys)).alias("coverage"))
-             .filter(F.col("coverage") >= min_coverage)
-             .orderBy(F.col("coverage").desc(), F.col("tag")))
-    return [r["tag"] for r in cover.collect()]
+def reported_revenue(quarterly: DataFrame, tags: Sequence[str] = REVENUE_TAGS) -> DataFrame:
+    """Revenue other than 0 per company and date, by the listed concepts."""
+    return preferred_revenue_rows(quarterly, "clean", tags).filter("value != 0").select(
+        *KEY, F.col("value").alias("revenue"))
 
 
-def monetary_concepts(num: DataFrame, unit: str = "USD") -> DataFrame:
-    """Concepts reported in the currency unit, the only ones that can add up to revenue."""
-    return num.filter(F.col("uom") == unit).select("tag").distinct()
+def _with_parts(values: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each company's dates at which all parts of a rule are reported, with their sum."""
+    ends = rules.withColumn("tag", F.col("parts")[0]).withColumn("other", F.element_at("parts", -1))
+    other = values.select(*KEY, F.col("tag").alias("other"), F.col("value").alias("rest"))
+    total = F.when(F.size("parts") == 1, F.col("value")).otherwise(F.col("value") + F.col("rest"))
+    return ends.join(values, "tag").join(other, [*KEY, "other"]).withColumn("estimate", total)
 
 
-def fit_revenue_weights(quarterly: DataFrame, concepts: Sequence[str],
-                        tags: Sequence[str] = REVENUE_TAGS) -> dict:
-    """Least-squares weights of revenue on the concepts, fitted on relative error.
+def revenue_rules(values: DataFrame, revenue: DataFrame, min_matches: int = 5, min_share: float = 0.5) -> DataFrame:
+    """Concepts that make up revenue: parts (one or two), n_matches, n_train, share.
 
-    Each training row (company and date with revenue and every concept) is
-    divided by its revenue, so small and large filers count alike and the
-    fit has no intercept. Returns the weights, each concept's average share
-    of revenue, R² of the relative fit and the number of rows.
+    ``n_train`` counts the dates with revenue at which all parts are reported and ``share`` is
+    how many of them add up exactly. A rule needs at least ``min_matches`` such dates, from
+    more than one company, and ``min_share`` of all.
     """
-    target = (preferred_revenue_rows(quarterly, "clean", tags)
-              .select("cik", "ddate", F.col("value").cast("double").alias("y")))
-    rows = (concept_matrix(quarterly, concepts).join(target, list(KEY)).dropna()
-            .filter(F.col("y") != 0))
-    xs = list(concepts)
-    scaled = rows.select(*[(F.col(f"`{c}`") / F.col("y")).alias(f"x{i}") for i, c in enumerate(xs)])
-    k = len(xs)
-    sums = [F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"xx_{i}_{j}")
-            for i in range(k) for j in range(i, k)]
-    sums += [F.sum(F.col(f"x{i}")).alias(f"x_{i}") for i in range(k)]
-    sums += [F.count(F.lit(1)).alias("n")]
-    agg = scaled.agg(*sums).first()
-    n = int(agg["n"] or 0)
-    if n <= k:
-        return {"weights": {}, "shares": {}, "r2": None, "n": n}
-    xx = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            xx[i, j] = xx[j, i] = agg[f"xx_{i}_{j}"]
-    xy = np.array([agg[f"x_{i}"] for i in range(k)])
-    scale = np.sqrt(np.maximum(np.diag(xx), 1e-300))
-    w = np.linalg.lstsq(xx / np.outer(scale, scale), xy / scale, rcond=None)[0] / scale
-    sse = n - 2 * float(w @ xy) + float(w @ xx @ w)
-    return {"weights": dict(zip(xs, map(float, w))),
-            "shares": {c: float(w[i] * agg[f"x_{i}"] / n) for i, c in enumerate(xs)},
-            "r2": float(1 - sse / n), "n": n}
-
-
-def fit_selected(quarterly: DataFrame, concepts: Sequence[str], min_share: float = 0.1,
-                 tags: Sequence[str] = REVENUE_TAGS) -> dict:
-    """Fit on all concepts, keep those carrying at least ``min_share`` of revenue, and refit."""
-    first = fit_revenue_weights(quarterly, concepts, tags)
-    kept = [c for c, sh in first["shares"].items() if sh is not None and abs(sh) >= min_share]
-    if not kept:
-        return {"weights": {}, "shares": {}, "r2": first["r2"], "n": first["n"]}
-    return fit_revenue_weights(quarterly, kept, tags)
-
-
-def estimate_revenue(matrix: DataFrame, model: dict) -> DataFrame:
-    """Revenue estimated from a concept matrix with a fitted model; NULL where a concept is missing."""
-    est = F.lit(0.0)
-    for c, w in model["weights"].items():
-        est = est + F.lit(w) * F.col(f"`{c}`")
-    return matrix.select(*KEY, est.alias("estimate"))
-
-
-def revenue_synonyms(quarterly: DataFrame, num: DataFrame, tags: Sequence[str] = REVENUE_TAGS,
-                     min_share: float = 0.1) -> DataFrame:
-    """Per company without listed revenue concepts: the concepts that carry its revenue.
-
-    A concept carries revenue when, in the fitted model, its weighted value
-    makes up at least ``min_share`` of revenue on average (so per-share
-    concepts with large but cancelling weights do not count). One row per
-    such company and concept, with the weight, that share, the model's R²
-    and training rows, and the number of dates the company reports it.
+    spark = values.sparkSession
+    known = save_and_reload(values.join(revenue, list(KEY)), fresh_dir(spark, "labelled_values"))
+    single = known.filter("value = revenue").select("cik", F.array("tag").alias("parts"))
+    rest = known.select(*KEY, F.col("tag").alias("other"), F.col("value").alias("rest"))
+    pairs = (known.withColumn("rest", (F.col("revenue") - F.col("value")).cast("decimal(28,4)"))
+             .join(rest, [*KEY, "rest"]).filter("tag < other").select("cik", F.array("tag", "other").alias("parts")))
+    matches = single.union(pairs).groupBy("parts").agg(
+        F.count("*").alias("n_matches"), F.min("cik").alias("low"), F.max("cik").alias("high")).filter(
+        (F.col("n_matches") >= min_matches) & (F.col("low") < F.col("high"))).drop("low", "high")
+    uses = _with_parts(known.drop("revenue"), matches).groupBy("parts", "n_matches").agg(F.count("*").alias("n_train"))
+    return uses.withColumn("share", F.col("n_matches") / F.col("n_train")).filter(F.col("share") >= min_share)
+
+
+def estimated_revenue(values: DataFrame, rules: DataFrame) -> DataFrame:
+    """Revenue per company and date by the most reliable rule whose parts it reports."""
+    best = F.max_by(F.struct("estimate", "parts"), F.struct("share", "n_matches", "parts"))
+    return _with_parts(values, rules).groupBy(*KEY).agg(best.alias("x")).select(*KEY, "x.estimate", "x.parts")
+
+
+def revenue_synonyms(quarterly: DataFrame, num: DataFrame, tags: Sequence[str] = REVENUE_TAGS) -> DataFrame:
+    """Per company without listed revenue concepts: the concepts that make up its revenue.
+
+    One row per company and parts, with the rule's share and training dates, and the number
+    of the company's dates whose revenue they give. A company can change its parts over time.
     """
-    spark = quarterly.sparkSession
-    schema = ("cik bigint, tag string, weight double, share double, r2 double, "
-              "n_train bigint, n_quarters bigint")
-    unlabelled = unlabelled_facts(quarterly, tags).join(monetary_concepts(num), "tag", "left_semi")
-    concepts = candidate_concepts(unlabelled)
-    if not concepts:
-        return spark.createDataFrame([], schema)
-    model = fit_selected(quarterly, concepts, min_share, tags)
-    chosen = {c: (w, model["shares"][c]) for c, w in model["weights"].items()}
-    if not chosen:
-        return spark.createDataFrame([], schema)
-    weights = spark.createDataFrame([(c, w, sh) for c, (w, sh) in chosen.items()],
-                                    "tag string, weight double, share double")
-    used = (unlabelled.filter(F.col("tag").isin(list(chosen))).groupBy("cik", "tag")
-            .agg(F.countDistinct("ddate").alias("n_quarters")))
-    return (used.join(weights, "tag")
-            .select("cik", "tag", "weight", "share",
-                    F.lit(model["r2"]).cast("double").alias("r2"),
-                    F.lit(model["n"]).cast("bigint").alias("n_train"), "n_quarters"))
+    values = money_values(quarterly, num, tags=tags)
+    rules = save_and_reload(revenue_rules(values, reported_revenue(quarterly, tags)),
+                            fresh_dir(quarterly.sparkSession, "revenue_rules"))
+    listed = quarterly.filter(F.col("tag").isin(*tags)).select("cik").distinct()
+    return (estimated_revenue(values.join(listed, "cik", "left_anti"), rules)
+            .groupBy("cik", "parts").agg(F.count("*").alias("n_quarters"))
+            .join(rules, "parts").select("cik", "parts", "share", "n_train", "n_quarters"))
