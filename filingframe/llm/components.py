@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingframe.session import fresh_dir
@@ -15,6 +17,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A key of a document's id, language, source and text, never null.
+
+    Equal rows have equal keys, and get equal verdicts. Rows that only share an id, or have
+    none, are told apart.
+    """
+    return F.xxhash64(*(docs[c] for c in ("doc_id", "lang", "source", "text") if c in docs.columns))
+
+
+def without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents without the rows that `find` returns, given them with their key as doc_id."""
+    gone = find(docs.withColumn("doc_id", row_key(docs))).select(F.col("doc_id").alias("gone_key")).distinct()
+    return docs.join(gone, row_key(docs) == gone["gone_key"], "left_anti").select(*(docs[c] for c in docs.columns))
+
+
 def _star(links: DataFrame, large: bool) -> DataFrame:
     """Point neighbours of each node at its smallest neighbour.
 

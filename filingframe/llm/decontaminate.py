@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingframe.llm.components import without
 from filingframe.llm.words import hash_words, mix, slices
 
 MIN_WORDS = 5
@@ -175,6 +176,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, percent: int = 80) -> D
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    gone = benchmark_matches(docs, items, **options).select(F.col("doc_id")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left_anti").select(docs.columns)
+    """The documents that hold no benchmark item, all columns as they were.
+
+    Each row is judged by its own text, also where ids are null or repeated.
+    """
+    return without(docs, lambda rows: benchmark_matches(rows, items, **options))

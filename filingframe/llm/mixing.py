@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingframe.llm.components import written
+from filingframe.llm.components import row_key, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -133,14 +133,16 @@ def training_order(docs: DataFrame, **options) -> DataFrame:
     """The documents as they are trained on: a row for each pass, sorted by `position`.
 
     `words_taken` is how many leading words of the text this pass uses, all of them but
-    in the last document of a source. All columns of the documents are kept.
+    in the last document of a source. All columns of the documents are kept, but for columns
+    named like these two, which are replaced. Rows with a null or repeated id count one by one;
+    rows equal in id, language, source and text share their positions.
     """
-    mixed = mix_sources(docs, **options).filter("taken > 0").select(
+    mixed = mix_sources(docs.withColumn("doc_id", row_key(docs)), **options).filter("taken > 0").select(
         F.col("doc_id").alias("mixed_id"), F.posexplode("positions").alias("pass", "position"),
         "size", "taken").dropDuplicates(["mixed_id", "pass"])
     words = F.least(F.col("size"), F.col("taken") - F.col("pass") * F.col("size"))
     due = mixed.select("mixed_id", F.struct("position", words.alias("words_taken")).alias("mixed"))
-    rows = docs.join(due, docs["doc_id"] == due["mixed_id"])
+    rows = docs.join(due, row_key(docs) == due["mixed_id"])
     own = [docs[c] for c in docs.columns if c not in ("position", "words_taken")]
     return rows.select(*own, due["mixed"]["position"].alias("position"),
                        due["mixed"]["words_taken"].alias("words_taken")).orderBy("position", "doc_id")
