@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingframe.functions.dates import parse_compact_date, quarter_end, quarter_from_index, quarter_index
+from filingframe.functions.dates import (parse_compact_date, quarter_end, quarter_from_index, quarter_index,
+                                       quarter_sequence)
 from filingframe.operators.facts import ANNUAL_AND_QUARTERLY, join_filings
-from filingframe.operators.membership import ANALYSIS_END, ANALYSIS_START, quarter_calendar, spell_quarters
+from filingframe.operators.membership import ANALYSIS_END, ANALYSIS_START, spell_quarters
 from filingframe.operators.revenue import AMOUNT, REVENUE_TAGS, derive_quarters, tag_priority
 
 HISTORY_KEY = ("cik", "tag", "ddate", "qtrs")
@@ -97,9 +98,8 @@ def index_vintages(vintages: DataFrame, roster: DataFrame, batches: DataFrame,
         "batch is not null").groupBy("batch", "quarter_end").agg(
         F.sum(F.col("value") * F.col("sign")).cast(AMOUNT).alias("total_known"), F.sum("sign").alias("n_facts"),
         F.sum(F.when(F.col("value").isNull(), F.col("sign")).otherwise(0)).alias("n_null"))
-    labels = batches.select("batch").distinct()
-    calendar = quarter_calendar(batches.sparkSession, start, end).agg(F.collect_list("quarter_end").alias("ends"))
-    grid = labels.join(F.broadcast(calendar)).select("batch", F.explode("ends").alias("quarter_end"))
+    grid = batches.select("batch").distinct().select(
+        "batch", F.explode(quarter_sequence(F.lit(start), F.lit(end))).alias("quarter_end"))
     over_time = Window.partitionBy("quarter_end").orderBy("batch")
 
     def so_far(column: str, kind) -> Column:

@@ -29,7 +29,6 @@ from filingframe.operators import (
     quality,
     quarters,
     revenue,
-    scale_errors,
     statements,
     subtotals,
     synonyms,
@@ -299,12 +298,10 @@ def revenue_series_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clean_series(_t(spark, tables_dir))
 
 
-def revenue_scale_errors(num: DataFrame, sub: DataFrame, out_dir: str | None = None) -> DataFrame:
+def revenue_scale_errors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Revenue filed in the wrong unit; saves the series rebuilt from corrected values."""
-    judged = save_and_reload(scale_errors.with_powers(scale_errors.revenue_amounts(
-        facts.quarterly_facts(num, sub), facts.annual_facts(num, sub))), fresh_dir(num.sparkSession, "judged_revenue"))
-    save_table(scale_errors.corrected_series(judged), "corrected_revenue_series", out_dir)
-    return scale_errors.scale_errors(judged)
+    t = _t(spark, tables_dir)
+    return report.revenue_scale_errors(t.num, t.sub, out_dir)
 
 
 def trailing_three_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
