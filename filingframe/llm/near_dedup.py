@@ -6,11 +6,13 @@ chooses: a node holds the documents that agree on all tokens along its path, and
 it has one or two children so that a pair at the similarity limit is expected to
 share about one child. Nodes small enough are compared exhaustively on the full
 sets; larger nodes branch on, unless their documents are so alike that branching does
-not part them: these are compared in blocks. Exact copies of a set take part once.
+not part them: these are compared in blocks. Exact copies of a set take part once. Signatures are
+compared first, so that only documents likely to be similar have their full sets compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingframe.llm.components import connected_components, written
-from filingframe.llm.setlinks import link_sets
+from filingframe.llm.setlinks import link_inside, link_sets, spanning
 from filingframe.llm.words import hash_words, mix, shingle_sets, slices
 
 SIGNATURE = 64
@@ -219,6 +221,42 @@ def still_apart(whole: DataFrame, groups: DataFrame, node_size: int) -> DataFram
         F.xxhash64("node", "block", "other").alias("node"), "doc_id")
 
 
+def least_agreeing(similarity: float, loss: float = 1e-6) -> int:
+    """Tokens in which the signatures of a pair at the limit agree, but for a chance of `loss`."""
+    missed = 0.0
+    for n in range(SIGNATURE):
+        missed += math.comb(SIGNATURE, n) * similarity**n * (1 - similarity)**(SIGNATURE - n)
+        if missed > loss:
+            return n
+    return SIGNATURE
+
+
+def likely_nodes(nodes: DataFrame, marks: DataFrame, similarity: float, node_size: int) -> DataFrame:
+    """(node, doc_id) that still holds every pair of a node with signatures alike enough.
+
+    Documents tied together by such pairs become one node, so each has its set compared
+    once. Where that node would be too large, they keep the nodes they had.
+    """
+    least = least_agreeing(similarity)
+
+    def alike(ids: list[int], packed: list[bytes]) -> list[tuple[int, int]]:
+        signature = np.frombuffer(b"".join(packed), np.uint32).reshape(-1, SIGNATURE)
+        if len(ids) == 2:
+            return [(ids[0], ids[1])] if (signature[0] == signature[1]).sum() >= least else []
+        same = np.zeros((len(ids), len(ids)), np.uint8)
+        for token in signature.T:
+            same += token[:, None] == token[None, :]
+        return spanning(same >= least, ids)
+
+    tied = written(connected_components(link_inside(
+        nodes.join(marks, "doc_id").select("node", "doc_id", "signature"), alike), "a", "b"), "likely")
+    large = tied.groupBy("component").count().filter(F.col("count") > node_size).select("component")
+    return tied.join(large, "component", "left_anti").select(
+        F.xxhash64("component").alias("node"), F.col("node").alias("doc_id")).union(
+        nodes.join(tied.join(large, "component", "left_semi").select(F.col("node").alias("doc_id")),
+                   "doc_id", "left_semi").select("node", "doc_id"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
                     trees: int = TREES, node_size: int = NODE_SIZE) -> DataFrame:
     """Set size and near-duplicate group of every document.
@@ -245,6 +283,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
         return link_sets(nodes, texts, shingle, percent)
 
     nodes, whole = small_nodes(one, similarity, node_size)
+    nodes = likely_nodes(written(nodes, "nodes-to-compare"), one.select("doc_id", "signature"), similarity, node_size)
     if whole is not None:
         nodes = nodes.union(with_representatives(whole, node_size))
     groups = connected_components(linked(written(nodes, "small-nodes")), "a", "b")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,9 +50,13 @@ def forest(ids: list[int], packed: list[bytes], percent: int) -> list[tuple[int,
         block = np.zeros((n, min(2048, width - low)), np.float32)
         block[row[a:b], column[a:b] - low] = 1
         inter += block @ block.T
-    near = 100 * inter >= percent * (sizes[:, None] + sizes[None, :] - inter)
-    left, links = np.ones(n, bool), []
-    for root in range(n):
+    return spanning(100 * inter >= percent * (sizes[:, None] + sizes[None, :] - inter), ids)
+
+
+def spanning(near: np.ndarray, ids: list[int]) -> list[tuple[int, int]]:
+    """At most one link for each id, which together connect what the matrix connects."""
+    left, links = np.ones(len(ids), bool), []
+    for root in range(len(ids)):
         if not left[root]:
             continue
         left[root] = False
@@ -67,10 +71,17 @@ def forest(ids: list[int], packed: list[bytes], percent: int) -> list[tuple[int,
 def link_sets(nodes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (a, b) between documents of a node with similar shingle sets.
 
-    `nodes` has (node, doc_id) with a bounded number of documents a node. Rows come
-    sorted by node, so a task holds one node at a time.
+    `nodes` has (node, doc_id) with a bounded number of documents a node.
+    """
+    return link_inside(nodes.join(shingled(texts, shingle), "doc_id").select("node", "doc_id", "tokens"),
+                       lambda ids, sets: forest(ids, sets, percent))
+
+
+def link_inside(rows: DataFrame, compare: Callable[[list[int], list[bytes]], list[tuple[int, int]]]) -> DataFrame:
+    """Links (a, b) that `compare` finds in each node of (node, doc_id, bytes to compare).
+
+    Rows come sorted by node, so a task holds one node at a time.
     """
-    rows = nodes.join(shingled(texts, shingle), "doc_id").select("node", "doc_id", "tokens")
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node, ids, sets, out = None, [], [], []
@@ -78,7 +89,7 @@ def link_sets(nodes: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
             for key, doc, tokens in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if key != node:
                     if len(ids) > 1:
-                        out += forest(ids, sets, percent)
+                        out += compare(ids, sets)
                     node, ids, sets = key, [], []
                 ids.append(doc)
                 sets.append(tokens)
@@ -86,7 +97,7 @@ def link_sets(nodes: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
                 yield _pairs(out)
                 out = []
         if len(ids) > 1:
-            out += forest(ids, sets, percent)
+            out += compare(ids, sets)
         yield _pairs(out)
 
     return rows.repartition("node").sortWithinPartitions("node").mapInArrow(linked, "a long, b long")
