@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingframe.schemas import RAW_TABLES, without
-from filingframe.session import path_exists
+from filingframe.session import path_exists, settings
+from filingframe.sources.tables import write_batches
 
 MEMBERS = {"sub.txt": "sub", "num.txt": "num", "pre.txt": "pre", "tag.txt": "tag"}
 BATCH_IN_NAME = r"(\d{4}q[1-4])\.zip$"
@@ -40,10 +41,9 @@ STAGED = T.StructType([
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream the listed members of each archive as (member, batch, header, line) rows."""
     for rb in batches:
-        contents = rb.column("content").to_pylist()
         labels = rb.column("batch").to_pylist()
-        for content, label in zip(contents, labels):
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        for content, label in zip(rb.column("content"), labels):
+            with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as zf:
                 for info in zf.infolist():
                     if info.filename not in MEMBERS:
                         continue
@@ -76,17 +76,11 @@ def stage_archives(spark: SparkSession, archive_dir: str, first: str, last: str,
              .withColumn("batch", F.regexp_extract("path", BATCH_IN_NAME, 1))
              .filter((F.col("batch") >= first) & (F.col("batch") <= last)))
     staged = files.select("content", "batch").mapInArrow(_unpack, STAGED)
-    # One archive per Arrow batch, so a task holds a single archive in memory.
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "1")
-    try:
+    # One archive per Arrow batch, so a task holds a single archive in memory. Its members come
+    # one after the other; with a file open for each, their lines needn't be gathered and sorted.
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+                          "spark.sql.maxConcurrentOutputFileWriters": str(len(MEMBERS))}):
         staged.write.mode("overwrite").partitionBy("member").parquet(staging_path)
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
     return spark.read.parquet(staging_path)
 
 
@@ -128,10 +122,7 @@ def ingest_archives(spark: SparkSession, archive_dir: str, out_root: str, first:
         own_batch = "batch" in schema.fieldNames()
         base = schema if own_batch else without(schema, "batch")
         table = typed_table(staged, member, base, add_batch=not own_batch)
-        if "tag" in table.columns:
-            # Row groups ordered by concept let concept filters skip most of them.
-            table = table.sortWithinPartitions("tag")
-        table.write.mode(mode).partitionBy("batch").parquet(f"{out}/{name}")
+        write_batches(table, f"{out}/{name}", mode)
     return staged.groupBy("member", "batch").agg(F.count(F.lit(1)).alias("rows"))
 
 
