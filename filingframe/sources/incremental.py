@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingframe.session import create_marker, list_dir, path_exists
+from filingframe.sources.tables import write_batches
 
 LANDING = re.compile(r"^landing=(\d+)_(\d{4}q[1-4])$")
 COMPLETE = "_complete"
@@ -85,11 +86,7 @@ def load_new_batches(spark: SparkSession, landing_root: str, raw_root: str,
         if "batch" not in df.columns:
             df = df.withColumn("batch", F.regexp_extract(
                 F.col("_metadata.file_path"), r"/landing=\d+_(\d{4}q[1-4])/", 1))
-        if "tag" in df.columns:
-            # Row groups ordered by concept let concept filters skip most of them.
-            df = df.sortWithinPartitions("tag")
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(f"{root}/{t}"))
+        write_batches(df, f"{root}/{t}", "overwrite", partitionOverwriteMode="dynamic")
     now = dt.datetime.now()
     record = spark.createDataFrame([(b, name, now) for b, name in pending], LEDGER_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(f"{root}/_loaded_batches")

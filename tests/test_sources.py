@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import io
 import os
 import zipfile
 from collections import Counter
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from filingframe.schemas import NUM, SUB
+from filingframe.session import settings
 from filingframe.sources import archives, incremental, roster, tsv
-from filingframe.sources.tables import write_parquet
+from filingframe.sources.tables import write_batches, write_parquet
 
 # Made-up filings for the tests; one name opens a quote it never closes.
 SUB_ROWS = [
@@ -129,6 +132,20 @@ def test_incremental_load_is_exactly_once(spark, scratch):
     assert counts[("num", "2012q1")] == 2 and counts[("num", "2012q2")] == 3
 
 
+def test_tasks_that_sort_batches_read_small_pieces(spark, scratch):
+    """Eight files that Spark would read in one task are shared out when rows are sorted for their batch."""
+    rows_in = spark.range(0, 80_000, 1, 8).selectExpr("concat('T', id % 7) tag", "id", "'2012q1' batch")
+    rows_in.write.parquet(f"{scratch}/in")
+    with settings(spark, {"spark.sql.files.openCostInBytes": "16m", "spark.sql.files.minPartitionNum": "1"}):
+        write_batches(spark.read.parquet(f"{scratch}/in"), f"{scratch}/out")
+    files = glob.glob(f"{scratch}/out/batch=2012q1/*.parquet")
+    assert len(files) > 1
+    for path in files:
+        tags = pq.read_table(path, partitioning=None)["tag"].to_pylist()
+        assert tags == sorted(tags)
+    assert spark.read.parquet(f"{scratch}/out").count() == 80_000
+
+
 def test_a_landing_waits_until_it_is_complete(spark, scratch):
     """The numbers of the second quarter are still arriving at first; the third has none at all."""
     land, raw = f"{scratch}/landing", f"{scratch}/raw"
