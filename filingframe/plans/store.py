@@ -28,7 +28,8 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self) -> list[tuple[int, str, str]]:
+    def versions(self) -> list[tuple[int, str, str]]:
+        """Committed versions as (number, token, folder), oldest first."""
         out = []
         for name in list_dir(self.spark, self.root):
             m = _VERSION.match(name)
@@ -37,18 +38,18 @@ class VersionedTable:
         return sorted(out)
 
     def latest_path(self) -> str | None:
-        versions = self._versions()
+        versions = self.versions()
         return versions[-1][2] if versions else None
 
     def path_of(self, token: str) -> str:
         """Folder of the version committed for a token."""
-        return next(path for _, tok, path in self._versions() if tok == token)
+        return next(path for _, tok, path in self.versions() if tok == token)
 
     def has_token(self, token: str) -> bool:
-        return any(tok == token for _, tok, _ in self._versions())
+        return any(tok == token for _, tok, _ in self.versions())
 
     def tokens(self) -> list[str]:
-        return [tok for _, tok, _ in self._versions()]
+        return [tok for _, tok, _ in self.versions()]
 
     def read(self, empty_schema=None) -> DataFrame | None:
         path = self.latest_path()
@@ -63,7 +64,7 @@ class VersionedTable:
         """Write the version ``build(latest)`` for ``token``; False if it was already committed."""
         if not re.fullmatch(r"[A-Za-z0-9._-]+", token):
             raise ValueError(f"token must be a plain file-name word, not {token!r}")
-        versions = self._versions()
+        versions = self.versions()
         if any(tok == token for _, tok, _ in versions):
             return False
         number = versions[-1][0] + 1 if versions else 1

@@ -2,11 +2,13 @@
 
 The latest rule composes: the rows at the greatest period of
 ``current ∪ new`` are the rows at the greatest period of ``all rows so far``.
-So each arriving batch is merged by ranking the stored current rows together
-with the batch's candidate rows, and the result is committed as a new
-version (see :class:`VersionedTable`). A batch carrying a lower period for a
-group changes nothing there; an equal period joins the group's rows; a
-higher one replaces them.
+So each arriving batch is reduced to its own latest rows and committed as one
+change, without touching the stored rows. Reading ranks the stored rows
+together with the changes since: a lower period changes nothing, an equal one
+joins the group's rows, a higher one replaces them. Once the changes hold as
+many rows as the stored table, they are merged into a new version of it, so
+all merges together write a few times the rows that arrived, however many
+batches they came in.
 """
 
 from __future__ import annotations
@@ -31,34 +33,25 @@ CURRENT_SCHEMA = T.StructType([
 COLUMNS: Sequence[str] = tuple(f.name for f in CURRENT_SCHEMA.fields)
 
 
-def merge_latest(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
-    """The latest rows of the stored current rows together with new candidate rows.
-
-    Only keys the new rows touch are ranked again. Stored rows of other keys
-    pass through an anti-join against the batch's keys, which are few enough
-    for Spark to broadcast, so the stored table is not shuffled.
-    """
-    new = candidates.select(*COLUMNS)
-    if current is None:
-        return facts.latest_version(new).select(*COLUMNS)
-    stored = current.select(*COLUMNS)
-    keys = new.select(*facts.FACT_KEY).distinct()
-    untouched = stored.join(keys, list(facts.FACT_KEY), "left_anti").select(*COLUMNS)
-    touched = stored.join(keys, list(facts.FACT_KEY), "left_semi").select(*COLUMNS)
-    return untouched.unionByName(
-        facts.latest_version(touched.unionByName(new)).select(*COLUMNS))
-
-
 class CurrentFactsStore:
     """A stored current-facts table under ``root``, merged one token at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = VersionedTable(spark, root)
+        self.changes = VersionedTable(spark, f"{root.rstrip('/')}/changes")
         self.spark = spark
 
     def merge(self, candidates: DataFrame, token: str) -> bool:
         """Merge candidate rows (already filtered to the latest rule's inputs) once per token."""
-        return self.table.commit(token, lambda current: merge_latest(current, candidates))
+        if self.table.has_token(token):
+            return False
+        new = facts.latest_version(candidates.select(*COLUMNS)).select(*COLUMNS)
+        if not self.changes.commit(token, lambda _: new):
+            return False
+        stored, since = self._parts()
+        if self._rows(since) >= self._rows(stored):
+            self.table.commit(token, lambda _: self.read())
+        return True
 
     def merge_filings(self, num: DataFrame, sub: DataFrame, token: str,
                       forms: Sequence[str] = facts.ANNUAL_AND_QUARTERLY) -> bool:
@@ -66,7 +59,23 @@ class CurrentFactsStore:
         return self.merge(facts.quarterly_candidates(num, sub, forms), token)
 
     def read(self) -> DataFrame:
-        return self.table.read(CURRENT_SCHEMA)
+        """The current facts over everything merged so far."""
+        stored, since = self._parts()
+        if not stored + since:
+            return self.spark.createDataFrame([], CURRENT_SCHEMA)
+        rows = self.spark.read.schema(CURRENT_SCHEMA).parquet(*stored, *since)
+        return facts.latest_version(rows).select(*COLUMNS) if since else rows
 
     def merged_tokens(self) -> list[str]:
-        return self.table.tokens()
+        changes = self.changes.tokens()
+        return [tok for tok in self.table.tokens() if tok not in changes] + changes
+
+    def _parts(self) -> tuple[list[str], list[str]]:
+        """Folders of the stored table, if any, and of the changes it doesn't hold yet."""
+        merged, changes = self.table.versions(), self.changes.versions()
+        tokens = [tok for _, tok, _ in changes]
+        held = tokens.index(merged[-1][1]) + 1 if merged and merged[-1][1] in tokens else 0
+        return [path for *_, path in merged[-1:]], [path for *_, path in changes[held:]]
+
+    def _rows(self, paths: list[str]) -> int:
+        return self.spark.read.schema(CURRENT_SCHEMA).parquet(*paths).count() if paths else 0

@@ -71,6 +71,18 @@ def test_replayed_token_changes_nothing(spark, scratch):
     assert rows(store.read()) == rows(facts.quarterly_facts(t.num, t.sub))
 
 
+def test_merging_a_batch_does_not_copy_the_stored_table(spark, scratch):
+    """Eight batches of five made-up facts; copying the table each time would write 180 rows."""
+    batches = [fixtures.facts(spark, [(10 * b + c, 1, b, "Revenues") for c in range(5)]).coalesce(1) for b in range(8)]
+    store = CurrentFactsStore(spark, f"{scratch}/store")
+    for b, batch in enumerate(batches):
+        assert store.merge(batch, f"batch-{b}")
+    assert store.read().count() == 40
+    assert store.merged_tokens() == [f"batch-{b}" for b in range(8)]
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/store").count()
+    assert 40 <= written <= 3 * 40
+
+
 def test_stream_distinct_facts_with_restart(spark, scratch):
     t = tables(spark)
     land(t.num, f"{scratch}/in", 2)
