@@ -218,3 +218,14 @@ def test_a_value_that_returns_is_a_restatement_again(spark, scratch):
                                           f"{scratch}/ck").awaitTermination()
     assert sorted((r.adsh, r.previous_values, r.new_values) for r in spark.read.parquet(f"{scratch}/out").collect()) == [
         ("r1", "10.0000", "11.0000"), ("r2", "11.0000", "10.0000")]
+
+
+def test_distinct_lines_are_remembered_by_digest(spark, scratch):
+    """Two made-up lines that differ in which field is missing stay apart."""
+    lines = [("a", "Revenues", "v", None, 20180331, 1, "USD", Decimal(1), "x"),
+             ("a", "Revenues", "v", "x", 20180331, 1, "USD", Decimal(1), None)]
+    spark.createDataFrame(lines * 2, NUM).coalesce(1).write.parquet(f"{scratch}/in")
+    distinct_facts.start_distinct_facts(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 2
+    state = spark.read.format("statestore").load(f"{scratch}/ck").select("key.*")
+    assert [(len(state.columns), len(r[0])) for r in state.collect()] == [(1, 16)] * 2
