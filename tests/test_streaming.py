@@ -229,3 +229,14 @@ def test_distinct_lines_are_remembered_by_digest(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out").count() == 2
     state = spark.read.format("statestore").load(f"{scratch}/ck").select("key.*")
     assert [(len(state.columns), len(r[0])) for r in state.collect()] == [(1, 16)] * 2
+
+
+def test_streamed_current_facts_are_merged_once_per_epoch(spark, scratch):
+    """Made-up reports of one number: a later period replaces it, an earlier one changes nothing, an equal one joins."""
+    periods = (20180331, 20190331, 20180630, 20190331)
+    sub = fixtures.filings(spark, [(f"m{i}", 1, "10-Q", p, "Q1", i) for i, p in enumerate(periods)])
+    for i in range(4):
+        fixtures.numbers(spark, [(f"m{i}", "Revenues", 20180331, 1, i)]).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    current_facts.start_current_facts(spark, f"{scratch}/in", sub, f"{scratch}/store", f"{scratch}/ck").awaitTermination()
+    assert len(CurrentFactsStore(spark, f"{scratch}/store").merged_tokens()) == 4
+    assert sorted(int(r.value) for r in current_facts.current_facts(spark, f"{scratch}/store").collect()) == [1, 3]
