@@ -240,3 +240,14 @@ def test_streamed_current_facts_are_merged_once_per_epoch(spark, scratch):
     current_facts.start_current_facts(spark, f"{scratch}/in", sub, f"{scratch}/store", f"{scratch}/ck").awaitTermination()
     assert len(CurrentFactsStore(spark, f"{scratch}/store").merged_tokens()) == 4
     assert sorted(int(r.value) for r in current_facts.current_facts(spark, f"{scratch}/store").collect()) == [1, 3]
+
+
+def test_restatement_state_has_one_entry_per_company(spark, scratch):
+    """Made-up numbers of two concepts, both restated by the second filing."""
+    sub = fixtures.filings(spark, [("s0", 1, "10-Q", 20180331, "Q1", 0), ("s1", 1, "10-Q", 20190331, "Q1", 1)])
+    for name, value in (("s0", 10), ("s1", 12)):
+        fixtures.numbers(spark, [(name, tag, 20180331, 1, value) for tag in ("Revenues", "Costs")]).coalesce(
+            1).write.mode("append").parquet(f"{scratch}/in")
+    restatements.start_restatement_alerts(spark, f"{scratch}/in", sub, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    assert {r.tag for r in spark.read.parquet(f"{scratch}/out").collect()} == {"Revenues", "Costs"}
+    assert spark.read.format("statestore").load(f"{scratch}/ck").count() == 1
