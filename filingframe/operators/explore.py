@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingframe.functions.aggregates import row_digest
+
 
 def row_count(df: DataFrame) -> DataFrame:
     """One row with the table's row count."""
@@ -16,10 +18,10 @@ def row_count(df: DataFrame) -> DataFrame:
 def distinct_rows(columns: Sequence[str]):
     """Aggregate counting distinct whole rows over the columns, a NULL equal to a NULL.
 
-    The columns are counted as one struct, which is never NULL itself, so a
-    row holding a NULL still counts.
+    Digests of the rows are counted, which are never NULL, so a row holding a
+    NULL still counts, and only 16 bytes a row are shuffled.
     """
-    return F.countDistinct(F.struct(*[F.col(c) for c in columns]))
+    return F.countDistinct(row_digest(columns))
 
 
 def distinct_row_count(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filingframe.operators.explore import distinct_rows
+from filingframe.functions.aggregates import row_digest
 from filingframe.schemas import RAW_TABLES
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -47,6 +47,14 @@ def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
      .csv(path))
 
 
+def _counted(saved: DataFrame, name: str) -> DataFrame:
+    """Rows and distinct whole rows; as many tasks tell rows apart as read the table, by digest."""
+    rows = saved.select(row_digest(saved.columns).alias("digest"))
+    return rows.repartition(rows.rdd.getNumPartitions(), "digest").agg(
+        F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("digest").alias("distinct_rows"))
+
+
 def convert_tsv_folders(spark: SparkSession, src_root: str, dst_root: str,
                         schemas: Mapping[str, T.StructType] = RAW_TABLES,
                         mode: str = "errorifexists") -> DataFrame:
@@ -59,10 +67,7 @@ def convert_tsv_folders(spark: SparkSession, src_root: str, dst_root: str,
     for name, schema in schemas.items():
         out = f"{dst_root.rstrip('/')}/{name}"
         scan_tsv(spark, f"{src_root.rstrip('/')}/{name}", schema).write.mode(mode).parquet(out)
-        saved = spark.read.parquet(out)
-        parts.append(saved.agg(F.lit(name).alias("table_name"),
-                               F.count(F.lit(1)).alias("rows"),
-                               distinct_rows(saved.columns).alias("distinct_rows")))
+        parts.append(_counted(spark.read.parquet(out), name))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

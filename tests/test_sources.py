@@ -164,3 +164,13 @@ def test_a_landing_waits_until_it_is_complete(spark, scratch):
     counts = {(r["table_name"], r["batch"]): r["rows"]
               for r in incremental.batch_counts(spark, raw, ("sub", "num")).collect()}
     assert {b: n for (t, b), n in counts.items() if t == "num"} == {"2012q1": 1, "2012q2": 4}
+
+
+def test_counting_converted_rows_ships_digests_only(spark, scratch):
+    """Made-up lines of 1,000 characters; two are equal, and two differ in which field is missing."""
+    spark.createDataFrame([("x" * 1000, None), ("x" * 1000, None), (None, "x" * 1000)], "a string, b string").write.parquet(
+        f"{scratch}/rows")
+    counted = tsv._counted(spark.read.parquet(f"{scratch}/rows"), "rows")
+    assert [tuple(r) for r in counted.collect()] == [("rows", 3, 2)]
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(digest" in plan and "hashpartitioning(a" not in plan
