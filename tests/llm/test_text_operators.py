@@ -258,15 +258,46 @@ def test_quality_counts_equal_plain_python(spark, texts):
         assert r.kept <= (not r.base_failed)
 
 
-def test_language_model_is_a_distribution():
-    import numpy as np
-
-    keys, counts = np.unique(np.concatenate([quality.grams("the cat sat on the mat"), quality.grams("a hat")]),
-                             return_counts=True)
-    model = quality.KneserNey.from_counts(keys.astype(np.int64), counts)
-    context = np.int64(keys[3]) >> quality.BITS << quality.BITS
-    share = np.exp(model.log_probability(context + np.arange(1 << quality.BITS)))
-    assert share.sum() == pytest.approx(1)
+def test_language_model_is_a_distribution(spark):
+    """Shares equal modified Kneser-Ney in plain Python, where all characters after a context add up to 1."""
+    docs = documents(spark, ["the cat sat on the mat", "a hat on the cat", "the hat", None])
+    top = {r.gram: r.n for r in quality.count_grams(docs).collect()}
+    assert top["t sat"] == 0 and top[" the "] == 4 and top["e cat"] == 2
+    counts = {quality.ORDER: top}
+    for order in range(quality.ORDER - 1, 0, -1):
+        counts[order] = {g[1:]: 0 for g in counts[order + 1]}
+        for gram, n in counts[order + 1].items():
+            counts[order][gram[1:]] += n > 0
+    letters = sorted(counts[1])
+
+    def share(gram):
+        if not gram:
+            return 1 / len(letters)
+        own = counts[len(gram)]
+        cut = [0.0, *quality.discounts(*(list(own.values()).count(i) for i in (1, 2, 3, 4)))]
+        after = [own.get(gram[:-1] + x, 0) for x in letters]
+        if not sum(after):
+            return share(gram[1:])
+        spared = sum(cut[min(n, 3)] for n in after)
+        n = own.get(gram, 0)
+        return (n - cut[min(n, 3)] + spared * share(gram[1:])) / sum(after)
+
+    for context in (" the", "e ca", "the ", "zzzz"):
+        assert sum(share(context + x) for x in letters) == pytest.approx(1)
+    assert {r.gram: r.share for r in quality.shares(quality.count_grams(docs)).collect()} == pytest.approx(
+        {gram: share(gram) for gram in top})
+
+
+def test_letters_in_another_order_are_rejected_in_any_script(spark):
+    """Invented words of Cyrillic syllables; the last text has the same letters shuffled."""
+    rng = random.Random(12)
+    texts = [" ".join("".join(rng.choices(("ма", "рик", "дол", "сун", "ве"), k=3)) for _ in range(100))
+             for _ in range(60)]
+    letters = list(texts[0].replace(" ", ""))
+    rng.shuffle(letters)
+    texts.append(" ".join("".join(letters[i:i + 7]) for i in range(0, len(letters), 7)))
+    rows = {r.doc_id: r.kept for r in quality.quality(documents(spark, texts)).collect()}
+    assert rows == {i: i < 60 for i in range(61)}
 
 
 def test_toxic_documents_are_told_from_others_by_held_out_labels(spark):
