@@ -21,11 +21,13 @@ def statement_columns(pre: DataFrame, num: DataFrame, sub: DataFrame) -> DataFra
     A column is one date, length and unit of a statement. A line's amount is the greatest
     value the filer itself reports for its concept there, with the sign as shown. ``before``
     is the sum of the lines above, so any run of lines adds up to a difference of two.
-    Parenthetical lines are left out and repeated ones count once.
+    Parenthetical lines are left out and repeated ones count once. Both tables are dealt out by
+    filing, which later steps can keep to.
     """
-    lines = pre.filter("inpth = 0").groupBy("adsh", "report", "line").agg(
+    lines = pre.filter("inpth = 0").select("adsh", "report", "line", "tag", "version", "negating").repartition("adsh").groupBy("adsh", "report", "line").agg(
         F.min(F.struct("tag", "version", "negating")).alias("x")).select("adsh", "report", "line", "x.*")
-    values = num.filter("coreg is null and value is not null").groupBy(
+    values = num.filter("coreg is null and value is not null").select(
+        "adsh", "tag", "version", "ddate", "qtrs", "uom", "value").repartition("adsh").groupBy(
         "adsh", "tag", "version", "ddate", "qtrs", "uom").agg(F.max("value").alias("value"))
     amount = F.when(F.col("negating") == 1, -F.col("value")).otherwise(F.col("value")).cast("decimal(28,4)")
     above = Window.partitionBy(*COLUMN).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
@@ -56,20 +58,24 @@ def statement_subtotals(columns: DataFrame) -> DataFrame:
     """Every place where the concepts of one of the company's rules stand in order.
 
     ``line`` is the total's and ``first_line`` the first part's; ``difference`` is the
-    total less its parts, 0 where it adds up. Each column is cut only at the lengths that the
-    company's rules for a concept have, and the cuts are looked up among the rules.
+    total less its parts, 0 where it adds up. Each column meets its company's rules once, and
+    every line is held against the rules for its concept.
     """
-    rules = subtotal_rules(columns)
-    lengths = rules.groupBy("cik", "total_tag").agg(F.collect_set(F.size("parts")).alias("sizes")).groupBy("cik").agg(
-        F.map_from_entries(F.collect_list(F.struct("total_tag", "sizes"))).alias("sizes"))
+    rules = subtotal_rules(columns).groupBy("cik", "total_tag").agg(F.collect_list("parts").alias("rules")).groupBy(
+        "cik").agg(F.map_from_entries(F.collect_list(F.struct("total_tag", "rules"))).alias("rules"))
 
     def cuts(total: Column, at: Column) -> Column:
-        sizes = F.filter(F.coalesce(F.try_element_at("sizes", total["tag"]), F.array()), lambda n: n <= at)
-        return F.transform(sizes, lambda n: F.struct(
-            total["line"].alias("line"), F.element_at("lines", at + 1 - n)["line"].alias("first_line"),
-            total["tag"].alias("total_tag"), _tags(at + 1 - n, n).alias("parts"), total["amount"].alias("amount"),
-            (total["amount"] - total["before"] + F.element_at("lines", at + 1 - n)["before"]).cast(AMOUNT).alias("difference")))
-
-    places = columns.join(lengths, "cik").select("cik", *COLUMN, F.inline(F.flatten(F.transform("lines", cuts))))
-    return places.join(rules, ["cik", "total_tag", "parts"], "left_semi").select(
+        fits = F.filter(F.coalesce(F.try_element_at("rules", total["tag"]), F.array()), lambda parts: F.when(
+            F.size(parts) <= at, _tags(at + 1 - F.size(parts), F.size(parts)) == parts).otherwise(False))
+
+        def place(parts: Column) -> Column:
+            first = F.element_at("lines", at + 1 - F.size(parts))
+            return F.struct(
+                total["line"].alias("line"), first["line"].alias("first_line"), total["tag"].alias("total_tag"),
+                parts.alias("parts"), total["amount"].alias("amount"),
+                (total["amount"] - total["before"] + first["before"]).cast(AMOUNT).alias("difference"))
+
+        return F.transform(fits, place)
+
+    return columns.join(rules, "cik").select(*COLUMN, F.inline(F.flatten(F.transform("lines", cuts)))).select(
         *COLUMN, "line", "first_line", "total_tag", "parts", "amount", "difference")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from filingframe.operators import subtotals
+from filingframe.session import settings
 from tests.fixtures import filings, numbers
 
 PRE = "adsh string, report int, line int, inpth int, tag string, version string, negating int"
@@ -32,3 +33,13 @@ def test_signs_zero_totals_and_single_lines(spark):
     lines = [("a", 1, "Sales"), ("a", 2, "Costs", 1), ("a", 3, "Profit"), ("a", 4, "Again"), ("b", 1, "X"), ("b", 2, "Y"), ("b", 3, "Z")]
     values = [("a", "Sales", 10), ("a", "Costs", 4), ("a", "Profit", 6), ("a", "Again", 6), ("b", "X", 1), ("b", "Y", -1), ("b", "Z", 0)]
     assert places(spark, lines, values) == {("a", 3, 1): ("Sales+Costs", "Profit", 6, 0)}
+
+
+def test_lines_and_numbers_are_dealt_out_once(spark):
+    """Each table moves once, by filing; amounts, sums and columns are built where the rows are then."""
+    pre = spark.createDataFrame([("a", 2, 1, 0, "Sales", "us-gaap/2018", 0)], PRE)
+    sub, num = filings(spark, [("a", 1, "10-K", 20181231, "FY", 0)]), numbers(spark, [("a", "Sales", 20181231, 4, 1)])
+    with settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false",
+                          "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = subtotals.statement_columns(pre, num, sub)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(adsh") == plan.count("Exchange ") == 3
