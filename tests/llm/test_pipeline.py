@@ -40,3 +40,15 @@ def test_rows_with_null_or_repeated_ids_are_judged_one_by_one(spark):
     mixed = mixing.training_order(spark.createDataFrame(rows, docs.schema))
     taken = {r.text for r in mixed.collect()}
     assert len(taken) > 20 and {r.doc_id for r in mixed.collect()} == {None, 7}
+
+
+def test_quality_stage_drops_shuffled_letters(spark):
+    """Invented words of Greek syllables; one text has its letters in another order."""
+    rng = random.Random(14)
+    texts = [" ".join("".join(rng.choices(("μα", "ρικ", "δολ", "συν", "βε"), k=3)) for _ in range(100)) for _ in range(60)]
+    letters = list(texts[0].replace(" ", ""))
+    rng.shuffle(letters)
+    shuffled = " ".join("".join(letters[i:i + 7]) for i in range(0, len(letters), 7))
+    docs = spark.createDataFrame([(i, t, "el", "s") for i, t in enumerate([*texts, shuffled])],
+                                 "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in dict(corpus_pipeline.STAGES)["quality rules"](spark, docs, "").collect()} == set(range(60))
