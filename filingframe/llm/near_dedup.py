@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,6 +104,30 @@ def _sketches(docs: DataFrame, shingle: int, trees: int, similarity: float) -> D
                                      "signature binary, nodes array<long>")
 
 
+def mostly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose doc_id is in `ids`, and a few others.
+
+    Each id sets a bit of a bitmap that every task gets, so that a join with the ids need
+    not shuffle what belongs to other documents. There are 16 to 32 bits an id and at most
+    16 MB; with more ids than that, more of the other documents stay.
+    """
+    n = ids.agg(F.approx_count_distinct("doc_id")).first()[0]
+    size = 1 << min(27, max(15, (16 * n).bit_length()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(size)) + 1
+    bits = np.zeros((size >> 15, 1 << 12), np.uint8)
+    for number, part in ids.groupBy(F.bitmap_bucket_number(place)).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect():
+        bits[number - 1] = np.frombuffer(part, np.uint8)
+    bits = bits.ravel()
+
+    @F.pandas_udf("boolean")
+    def held(places: pd.Series) -> pd.Series:
+        at = places.to_numpy() - 1
+        return pd.Series((bits[at >> 3] >> (at & 7)) & 1 > 0)
+
+    return docs.filter(held(place))
+
+
 def _children(members: DataFrame, similarity: float) -> DataFrame:
     """One level further down for the documents of large nodes."""
 
@@ -164,10 +189,12 @@ def small_nodes(sketches: DataFrame, similarity: float, node_size: int) -> tuple
         large = sizes.filter(F.col("n") > node_size)
         if large.isEmpty():
             break
-        tight = written(_tight(members, large, marks, similarity), "tight-nodes")
+        members = written(members.join(large.select("node"), "node", "left_semi"), "large-nodes")
+        own = mostly_among(marks, members)
+        tight = written(_tight(members, large, own, similarity), "tight-nodes")
         whole.append(members.join(_unlike(tight), "node").select("node", "n", "doc_id"))
         large = large.join(tight, "node", "left_anti").select("node")
-        members = written(_children(members.join(large, "node", "left_semi").join(marks, "doc_id"),
+        members = written(_children(members.join(large, "node", "left_semi").join(own, "doc_id"),
                                     similarity), "members")
     return reduce(DataFrame.union, done), reduce(DataFrame.union, whole) if whole else None
 
@@ -249,7 +276,7 @@ def likely_nodes(nodes: DataFrame, marks: DataFrame, similarity: float, node_siz
         return spanning(same >= least, ids)
 
     tied = written(connected_components(link_inside(
-        nodes.join(marks, "doc_id").select("node", "doc_id", "signature"), alike), "a", "b"), "likely")
+        nodes.join(mostly_among(marks, nodes), "doc_id").select("node", "doc_id", "signature"), alike), "a", "b"), "likely")
     large = tied.groupBy("component").count().filter(F.col("count") > node_size).select("component")
     return tied.join(large, "component", "left_anti").select(
         F.xxhash64("component").alias("node"), F.col("node").alias("doc_id")).union(
@@ -279,7 +306,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
                   .dropDuplicates(["doc_id"]).select("doc_id", "signature", "nodes"), "firsts")
 
     def linked(nodes: DataFrame) -> DataFrame:
-        texts = own.join(nodes.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        texts = mostly_among(own, nodes).dropDuplicates(["doc_id"])
         return link_sets(nodes, texts, shingle, percent)
 
     nodes, whole = small_nodes(one, similarity, node_size)

@@ -7,23 +7,24 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from filingframe.llm.words import hash_words, shingle_sets, slices
 
 
 def shingled(texts: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, tokens): each text's distinct shingles as packed 64-bit hashes."""
+    """(nodes, doc_id, tokens): each text's distinct shingles as packed 64-bit hashes."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(1).to_pylist()
+            values = batch.column(2).to_pylist()
             for a, b in slices(values):
                 sets = shingle_sets(hash_words(values[a:b]), shingle)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a),
-                     pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "tokens"])
+                    [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a),
+                     pa.array([s.tobytes() for s in sets], pa.binary())], ["nodes", "doc_id", "tokens"])
 
-    return texts.select("doc_id", "text").mapInArrow(packed, "doc_id long, tokens binary")
+    return texts.select("nodes", "doc_id", "text").mapInArrow(packed, "nodes array<long>, doc_id long, tokens binary")
 
 
 def forest(ids: list[int], packed: list[bytes], percent: int) -> list[tuple[int, int]]:
@@ -71,9 +72,12 @@ def spanning(near: np.ndarray, ids: list[int]) -> list[tuple[int, int]]:
 def link_sets(nodes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (a, b) between documents of a node with similar shingle sets.
 
-    `nodes` has (node, doc_id) with a bounded number of documents a node.
+    `nodes` has (node, doc_id) with a bounded number of documents a node, `texts` a row for
+    each document. Texts meet their nodes before the sets are made, as sets are larger.
     """
-    return link_inside(nodes.join(shingled(texts, shingle), "doc_id").select("node", "doc_id", "tokens"),
+    own = nodes.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
+    sets = shingled(texts.join(own, "doc_id"), shingle)
+    return link_inside(sets.select(F.explode("nodes").alias("node"), "doc_id", "tokens"),
                        lambda ids, sets: forest(ids, sets, percent))
 
 

@@ -85,6 +85,15 @@ def test_large_groups_of_near_copies_end_with_all_links(spark):
     assert root[42] == 0 and root[43] == 43
 
 
+def test_documents_without_a_wanted_id_mostly_go_before_the_join(spark):
+    docs = spark.range(50_000).selectExpr("nullif(id, 7) * 1024 as doc_id", "'text' as text")
+    ids = spark.range(0, 50_000, 50).selectExpr("id * 1024 as doc_id", "1L as node")
+    left = [r.doc_id for r in near_dedup.mostly_among(docs, ids.union(ids)).select("doc_id").collect()]
+    assert {i * 1024 for i in range(0, 50_000, 50)} <= set(left)
+    assert len(left) < 6_000
+    assert near_dedup.mostly_among(docs, ids.limit(0)).count() == 0
+
+
 def test_blocks_hold_every_pair_not_yet_in_one_group(spark):
     whole = spark.range(60).selectExpr("7L as node", "60L as n", "id as doc_id")
     groups = spark.range(45).selectExpr("id as node", "0L as component")
