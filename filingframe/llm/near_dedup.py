@@ -17,7 +17,6 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,10 +119,10 @@ def mostly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
         bits[number - 1] = np.frombuffer(part, np.uint8)
     bits = bits.ravel()
 
-    @F.pandas_udf("boolean")
-    def held(places: pd.Series) -> pd.Series:
-        at = places.to_numpy() - 1
-        return pd.Series((bits[at >> 3] >> (at & 7)) & 1 > 0)
+    @F.arrow_udf("boolean")
+    def held(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False) - 1
+        return pa.array((bits[at >> 3] >> (at & 7)) & 1 > 0)
 
     return docs.filter(held(place))
 
